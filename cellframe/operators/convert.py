@@ -104,24 +104,26 @@ def dense_vectors_to_arrays(df: DataFrame, column: str = "features") -> DataFram
     return df.withColumn(column, vector_to_array(F.col(column)))
 
 
-def _dense_kernel(n: int, max_values: int):
+def _dense_kernel(n: int, max_values: int, shift_ref=None):
     def run(batches):
+        shift = None
+        if shift_ref is not None:
+            shift = shift_ref.value if hasattr(shift_ref, "value") else shift_ref
+        step = max(1, max_values // max(n, 1))
         for rb in batches:
-            ids = rb.column(0)
-            idx = rb.column(1)
-            quant = rb.column(2)
-            step = max(1, max_values // max(n, 1))
+            ids, idx, quant = rb.column(0), rb.column(1), rb.column(2)
             for lo in range(0, rb.num_rows, step):
-                hi = min(rb.num_rows, lo + step)
-                i_part = idx.slice(lo, hi - lo)
-                q_part = quant.slice(lo, hi - lo)
+                rows = min(rb.num_rows, lo + step) - lo
+                i_part = idx.slice(lo, rows)
+                q_part = quant.slice(lo, rows)
                 offs = np.asarray(i_part.offsets)
-                rows = hi - lo
                 flat_i = np.asarray(i_part.flatten(), dtype=np.int64)
                 flat_q = np.asarray(q_part.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
                 dense = np.zeros((rows, n), dtype=np.float64)
                 r = np.repeat(np.arange(rows), np.diff(offs))
                 dense[r, flat_i] = flat_q
+                if shift is not None:
+                    dense -= shift[None, :]
                 values = pa.array(dense.reshape(-1), type=pa.float64())
                 offsets = pa.array(np.arange(rows + 1, dtype=np.int32) * n, type=pa.int32())
                 yield pa.RecordBatch.from_arrays(
@@ -145,6 +147,23 @@ def to_dense(valid: DataFrame, n_features: int | None = None,
             .mapInArrow(_dense_kernel(n, max_values_per_batch), schema))
 
 
+def centred_dense(valid: DataFrame, means: np.ndarray,
+                  max_values_per_batch: int = 4_000_000) -> DataFrame:
+    """``(id, centred array<double>)``: each dense row minus ``means``.
+
+    ``means`` (one value per feature) is broadcast; rows are expanded per
+    partition with no shuffle.  Input must be valid rows.
+    """
+    mu = np.ascontiguousarray(np.asarray(means, dtype=np.float64))
+    n = mu.shape[0]
+    ref = valid.sparkSession.sparkContext.broadcast(mu)
+    schema = T.StructType([T.StructField("id", T.StringType()),
+                           T.StructField("dense", T.ArrayType(T.DoubleType()))])
+    out = (valid.select("id", "idx", "quant")
+           .mapInArrow(_dense_kernel(n, max_values_per_batch, ref), schema))
+    return out.withColumnRenamed("dense", "centred")
+
+
 def transpose(valid: DataFrame) -> DataFrame:
     """Feature-major matrix: per stored feature, the cells storing it.
 

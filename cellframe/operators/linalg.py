@@ -34,7 +34,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellframe.functions.cells import has_nan
 from cellframe.schema import width_of
 
 # Entries multiplied at once inside a task; bounds the kernel's memory to
@@ -99,19 +98,20 @@ def _gram_kernel(q_ref, n: int, b: int, limit: int):
     return run
 
 
-def _multiply_kernel(w_ref, k: int, limit: int, id_type: pa.DataType):
-    """Per-row products ``a_i @ W`` carrying the row's id."""
+def _multiply_kernel(w_ref, k: int, limit: int, keep: list[int], names: list[str]):
+    """Per-row products ``a_i @ W``; the columns at positions ``keep`` are
+    carried through unchanged."""
     def run(batches):
         w = w_ref.value if hasattr(w_ref, "value") else w_ref
         for rb in batches:
-            ids = rb.column(0)
+            idx_col = rb.column(rb.schema.get_field_index("idx"))
+            quant_col = rb.column(rb.schema.get_field_index("quant"))
             parts = [_row_products(rows, lengths, feats, vals, w)
-                     for _, rows, lengths, feats, vals in _csr_chunks(rb.column(1), rb.column(2), limit)]
+                     for _, rows, lengths, feats, vals in _csr_chunks(idx_col, quant_col, limit)]
             y = np.concatenate(parts) if parts else np.zeros((0, k))
             offsets = pa.array(np.arange(y.shape[0] + 1, dtype=np.int32) * k, type=pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.ListArray.from_arrays(offsets, pa.array(y.reshape(-1), type=pa.float64()))],
-                names=["id", "y"])
+            ys = pa.ListArray.from_arrays(offsets, pa.array(y.reshape(-1), type=pa.float64()))
+            yield pa.RecordBatch.from_arrays([rb.column(i) for i in keep] + [ys], names=names)
     return run
 
 
@@ -128,9 +128,11 @@ def _release(ref) -> None:
         ref.unpersist()
 
 
-def multiply(rows: DataFrame, weights: np.ndarray, chunk_entries: int = CHUNK_ENTRIES) -> DataFrame:
-    """``(id, y array<double>)``: each row times an n x k dense matrix.
+def multiply(rows: DataFrame, weights: np.ndarray, chunk_entries: int = CHUNK_ENTRIES,
+             output: str = "y") -> DataFrame:
+    """Each row times an n x k dense matrix, as ``output array<double>``.
 
+    Columns other than ``idx`` and ``quant`` are carried through.
     ``weights`` is broadcast once; the product runs per partition with no
     shuffle.  Absent values contribute nothing, empty rows give zeros and a
     NaN value makes that row's sums NaN.  Rows must be valid.
@@ -140,11 +142,12 @@ def multiply(rows: DataFrame, weights: np.ndarray, chunk_entries: int = CHUNK_EN
         raise ValueError("weights must be an n x k matrix")
     k = w.shape[1]
     spark = rows.sparkSession
-    schema = T.StructType([T.StructField("id", T.StringType()),
-                           T.StructField("y", T.ArrayType(T.DoubleType()))])
+    fields = [f for f in rows.schema.fields if f.name not in ("idx", "quant")]
+    schema = T.StructType(fields + [T.StructField(output, T.ArrayType(T.DoubleType()))])
+    keep = [i for i, f in enumerate(rows.schema.fields) if f.name not in ("idx", "quant")]
     ref = _share(spark, w)
-    return (rows.select("id", "idx", "quant")
-            .mapInArrow(_multiply_kernel(ref, k, chunk_entries, pa.string()), schema))
+    return rows.mapInArrow(
+        _multiply_kernel(ref, k, chunk_entries, keep, [f.name for f in schema.fields]), schema)
 
 
 def gram_product(rows: DataFrame, q: np.ndarray, n: int,
@@ -236,25 +239,30 @@ class Decomposition:
             return df.select("component", "feature", "loading", F.lit(None).cast("double").alias("share"))
         return df.select("component", "feature", "loading", mapping[F.col("component")].alias("share"))
 
-    def project(self, rows: DataFrame, scale: bool = True, centre: bool | None = None) -> DataFrame:
-        """Per-row coordinates ``(id, u array<double>)``.
+    def project(self, rows: DataFrame, scale: bool = True, centre: bool | None = None,
+                output: str = "u") -> DataFrame:
+        """Per-row coordinates as ``output array<double>``; other columns
+        are carried through.
 
         ``scale=True`` divides by the singular values (left singular vectors
         U); ``scale=False`` gives the plain projection onto the components.
         ``centre`` subtracts the means' projection (default: when the fit
-        was centred).  Rows holding NaN get nulls.
+        was centred).  Rows holding NaN, and every row of an empty model,
+        get null.
         """
+        rest = [c for c in rows.columns if c not in ("idx", "quant")]
         centre = self.centred if centre is None else centre
+        if self.k == 0:
+            return rows.select(*rest, F.lit(None).cast("array<double>").alias(output))
         if centre and self.means is None:
             raise ValueError("the model has no means to centre with")
         shift = (self.means @ self.components) if centre else np.zeros(self.k)
         div = self.singular_values if scale else np.ones(self.k)
-        y = multiply(rows.select("id", "idx", "quant"), self.components)
-        flagged = rows.select("id", has_nan("quant").alias("__nan")) if False else None
-        u = F.array(*[((F.col("y")[j] - F.lit(float(shift[j]))) / F.lit(float(div[j])))
+        y = multiply(rows, self.components, output="__y")
+        u = F.array(*[((F.col("__y")[j] - F.lit(float(shift[j]))) / F.lit(float(div[j])))
                       for j in range(self.k)])
-        nan_row = F.exists("y", lambda x: F.isnan(x))
-        return y.select("id", F.when(nan_row, F.lit(None)).otherwise(u).alias("u"))
+        nan_row = F.exists("__y", lambda x: F.isnan(x))
+        return y.select(*rest, F.when(nan_row, F.lit(None)).otherwise(u).alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model (components, singular values, means) as Parquet."""
