@@ -66,3 +66,42 @@ def maps_to_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_matrix(from_maps(maps, n), f"{base}/matrix")
     map_rejects(maps, n).write.parquet(f"{base}/rejected")
     return read_matrix(spark, f"{base}/matrix")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_W = "(SELECT count(*) FROM genes)"
+_PRESENT = "list_filter(idx, lambda x: x IS NOT NULL)"
+
+VALIDATE_CELLS_SQL = f"""
+SELECT id, unnest(list_filter([
+    CASE WHEN len(list_distinct({_PRESENT})) < len({_PRESENT}) THEN 'duplicate_index' END,
+    CASE WHEN len(idx) <> len(quant) THEN 'length_mismatch' END,
+    CASE WHEN len(list_filter(idx, lambda x: x IS NULL)) > 0
+           OR len(list_filter(quant, lambda x: x IS NULL)) > 0 THEN 'null_element' END,
+    CASE WHEN idx IS NULL THEN 'null_idx' END,
+    CASE WHEN quant IS NULL THEN 'null_quant' END,
+    CASE WHEN len(list_filter(idx, lambda x: x < 0 OR x >= {_W})) > 0 THEN 'out_of_range' END,
+    CASE WHEN list_sort({_PRESENT}) <> {_PRESENT} THEN 'unsorted' END
+  ], lambda k: k IS NOT NULL)) AS violation
+FROM cells"""
+
+REPEATED_IDS_SQL = """
+SELECT id, count(*)::BIGINT AS n_rows,
+       count(DISTINCT {'i': idx, 'q': quant})::BIGINT AS n_versions
+FROM cells GROUP BY id HAVING count(*) >= 2"""
+
+GENE_DICTIONARY_SQL = "SELECT feature, gene_id, gene_name FROM genes"
+
+REPEATED_GENE_NAMES_SQL = """
+SELECT gene_name, count(*)::BIGINT AS n_features, list(feature ORDER BY feature)::INT[] AS features
+FROM genes GROUP BY gene_name HAVING count(*) >= 2"""
+
+MAPS_TO_MATRIX_SQL = f"""
+WITH ok AS (
+  SELECT id, list_sort(map_entries(counts)) AS e FROM cell_maps
+  WHERE counts IS NOT NULL
+    AND len(list_filter(map_values(counts), lambda v: v IS NULL)) = 0
+    AND len(list_filter(map_keys(counts), lambda k: k < 0 OR k >= {_W})) = 0)
+SELECT id, list_transform(e, lambda x: x.key)::INT[] AS idx,
+       list_transform(e, lambda x: x.value)::DOUBLE[] AS quant
+FROM ok"""

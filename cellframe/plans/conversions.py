@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellframe.operators import convert
 from cellframe.plans import tables
 from cellframe.plans.profiles import _valid
-from cellframe.schema import width_of
-from pyspark.sql import functions as F
 
 
 def matrix_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,13 +15,6 @@ def matrix_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert.to_entries(_valid(spark, data_dir))
 
 
-def entries_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild rows from the long-form entries of the valid rows, one row
-    per id, summing entries of the same id and feature."""
-    valid = _valid(spark, data_dir)
-    return convert.from_entries(convert.to_entries(valid), width_of(valid))
-
-
 def dense_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid row as n values, absent as 0.0."""
     return convert.to_dense(_valid(spark, data_dir))
@@ -47,3 +39,25 @@ def cells_to_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def transpose_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-major form of the valid rows."""
     return convert.transpose(_valid(spark, data_dir))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_V = f"WITH valid AS ({tables.VALID_CELLS_SQL})"
+
+MATRIX_ENTRIES_SQL = f"""{_V}
+SELECT id, unnest(idx)::INT AS feature, unnest(quant)::DOUBLE AS value FROM valid"""
+
+DENSE_ROWS_SQL = f"""{_V}
+SELECT id, list_transform(range({tables.WIDTH_SQL}),
+                          lambda f: coalesce(quant[list_position(idx, f::INT)], 0.0))::DOUBLE[]
+           AS dense
+FROM valid"""
+
+CELLS_TO_VECTORS_SQL = f"""{_V}
+SELECT id, {tables.WIDTH_SQL}::INT AS size, idx AS indices, quant AS "values" FROM valid"""
+
+TRANSPOSE_TO_FEATURES_SQL = f"""{_V},
+e AS (SELECT id, unnest(idx) AS feature, unnest(quant) AS value FROM valid)
+SELECT feature::INT AS feature, count(*)::BIGINT AS n_cells,
+       list(id ORDER BY id, value) AS ids, list(value ORDER BY id, value)::DOUBLE[] AS "values"
+FROM e GROUP BY feature"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellframe.operators import interpret
 from cellframe.operators.features import feature_means
-from cellframe.operators.linalg import Decomposition, multiply, truncated_svd
+from cellframe.operators.linalg import Decomposition, truncated_svd
 from cellframe.operators.profile import matrix_profile
 from cellframe.operators.subset import (
     filter_min_measurements,
@@ -83,20 +83,6 @@ def pca_scores_centred(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pair(model.project(valid, scale=False, centre=True), "pc1", "pc2")
 
 
-def example_weights(n: int) -> np.ndarray:
-    """An n x 2 weight matrix: 1 / (f + 1) and (f mod 7) - 3 for feature f."""
-    f = np.arange(n, dtype=np.float64)
-    return np.column_stack([1.0 / (f + 1.0), np.mod(f, 7.0) - 3.0])
-
-
-def multiply_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid row times a gene-by-two weight matrix."""
-    valid = valid_rows(_cells(spark, data_dir))
-    n = tables.width(spark, data_dir)
-    y = multiply(valid, example_weights(n))
-    return y.select("id", F.col("y")[0].alias("y1"), F.col("y")[1].alias("y2"))
-
-
 def svd_uncentred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Singular values and right singular vectors of the raw matrix."""
     model, _ = fit_uncentred(spark, data_dir)

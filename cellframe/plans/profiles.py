@@ -125,3 +125,117 @@ def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_top_detected_features(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The twenty features stored in the most valid rows."""
     return sketches.approx_top_detected(_valid(spark, data_dir), top)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_V = f"WITH valid AS ({tables.VALID_CELLS_SQL})"
+_ZEROS = "len(list_filter(quant, lambda x: x = 0))"
+
+MATRIX_PROFILE_SQL = f"""{_V}
+SELECT count(*)::BIGINT AS n_samples,
+       coalesce(sum(len(idx)), 0)::BIGINT AS n_entries,
+       CASE WHEN count(*) > 0
+            THEN sum(len(idx))::DOUBLE / (count(*) * {tables.WIDTH_SQL}) END AS density,
+       coalesce(sum({_ZEROS}), 0)::BIGINT AS n_true_zeros
+FROM valid"""
+
+COUNT_SAMPLES_SQL = f"{_V} SELECT count(*)::BIGINT AS n_samples FROM valid"
+
+MATRIX_DENSITY_SQL = f"""{_V}
+SELECT CASE WHEN count(*) > 0
+            THEN sum(len(idx))::DOUBLE / (count(*) * {tables.WIDTH_SQL}) END AS density
+FROM valid"""
+
+TOTAL_TRUE_ZEROS_SQL = f"{_V} SELECT coalesce(sum({_ZEROS}), 0)::BIGINT AS n_true_zeros FROM valid"
+
+COUNT_RICH_CELLS_SQL = f"""{_V}
+SELECT 2000::INT AS minimum, count(*) FILTER (WHERE len(idx) >= 2000)::BIGINT AS n_rich
+FROM valid"""
+
+MEASUREMENT_COUNTS_SQL = f"{_V} SELECT id, len(idx)::INT AS measurements FROM valid"
+
+TRUE_ZERO_COUNTS_SQL = f"{_V} SELECT id, {_ZEROS}::INT AS true_zeros FROM valid"
+
+MIN4_TRUE_ZEROS_SQL = f"""{_V}
+SELECT id, len(idx)::INT AS measurements, {_ZEROS}::INT AS true_zeros
+FROM valid WHERE len(idx) >= 4"""
+
+PREVIEW_MEASUREMENTS_SQL = f"""{_V}
+SELECT id, len(idx)::INT AS measurements FROM valid
+ORDER BY id, measurements LIMIT 5"""
+
+CELL_QC_METRICS_SQL = f"""{_V}
+SELECT id, len(idx)::INT AS measurements, {_ZEROS}::INT AS true_zeros,
+       coalesce(list_sum(quant), 0.0)::DOUBLE AS total, list_max(quant)::DOUBLE AS max_value
+FROM valid"""
+
+FEATURE_VALUES_SQL = f"""{_V}
+SELECT id, coalesce(quant[list_position(idx, 2)], 0.0)::DOUBLE AS value FROM valid"""
+
+LIBRARY_PROFILE_SQL = f"""{_V}
+SELECT TRY_CAST(nullif(regexp_extract(replace(id, '-', ''), '([0-9]+)$', 1), '') AS BIGINT)
+           AS library,
+       count(*)::BIGINT AS n_cells,
+       sum(len(idx))::BIGINT AS n_entries,
+       sum(len(idx))::DOUBLE / count(*) AS mean_measurements,
+       sum({_ZEROS})::BIGINT AS n_true_zeros
+FROM valid GROUP BY 1"""
+
+_ENTRIES = "SELECT id, unnest(idx) AS feature, unnest(quant) AS value FROM valid"
+
+FEATURE_DETECTION_SQL = f"""{_V}, e AS ({_ENTRIES}),
+s AS (SELECT feature, count(*) AS c, count(*) FILTER (WHERE value = 0) AS z, sum(value) AS t
+      FROM e GROUP BY feature)
+SELECT g.feature, coalesce(c, 0)::BIGINT AS n_measured, coalesce(z, 0)::BIGINT AS n_true_zeros,
+       coalesce(t, 0.0)::DOUBLE AS total
+FROM genes g LEFT JOIN s USING (feature)"""
+
+_U = f"WITH valid AS ({tables.USABLE_CELLS_SQL})"
+
+FEATURE_MEANS_SQL = f"""{_U}, e AS ({_ENTRIES}),
+s AS (SELECT feature, sum(value) AS t FROM e GROUP BY feature),
+m AS (SELECT count(*) AS m FROM valid)
+SELECT g.feature, CASE WHEN m.m > 0 THEN coalesce(t, 0.0) / m.m END::DOUBLE AS mean
+FROM genes g CROSS JOIN m LEFT JOIN s USING (feature)"""
+
+FEATURE_VARIANCE_SQL = f"""{_U}, e AS ({_ENTRIES}),
+m AS (SELECT count(*) AS m FROM valid),
+mu AS (SELECT g.feature, CASE WHEN m.m > 0 THEN coalesce(t, 0.0) / m.m END AS mean, m.m
+       FROM genes g CROSS JOIN m
+       LEFT JOIN (SELECT feature, sum(value) AS t FROM e GROUP BY feature) USING (feature)),
+dev AS (SELECT e.feature, sum((value - mean) * (value - mean)) AS ss, count(*) AS c
+        FROM e JOIN mu USING (feature) GROUP BY e.feature)
+SELECT mu.feature, mean::DOUBLE AS mean,
+       CASE WHEN mu.m >= 2
+            THEN (coalesce(ss, 0.0) + (mu.m - coalesce(c, 0)) * mean * mean) / (mu.m - 1)
+       END::DOUBLE AS variance
+FROM mu LEFT JOIN dev USING (feature)"""
+
+FEATURE_COVARIANCE_SQL = f"""{_U},
+e AS (SELECT rid, id, unnest(idx) AS feature, unnest(quant) AS value
+      FROM (SELECT row_number() OVER () AS rid, * FROM valid)),
+top AS (SELECT feature FROM e GROUP BY feature
+        ORDER BY count(*) DESC, feature LIMIT 20),
+m AS (SELECT count(*) AS m FROM valid),
+te AS (SELECT e.* FROM e JOIN top USING (feature)),
+sums AS (SELECT feature, sum(value) AS t FROM te GROUP BY feature),
+prod AS (SELECT a.feature AS fa, b.feature AS fb, sum(a.value * b.value) AS p
+         FROM te a JOIN te b ON a.id = b.id AND a.rid = b.rid AND a.feature <= b.feature
+         GROUP BY 1, 2)
+SELECT a.feature::INT AS feature_a, b.feature::INT AS feature_b,
+       CASE WHEN m.m >= 2
+            THEN (coalesce(p, 0.0) - sa.t * sb.t / m.m) / (m.m - 1) END::DOUBLE AS covariance
+FROM top a JOIN top b ON a.feature <= b.feature CROSS JOIN m
+JOIN sums sa ON sa.feature = a.feature JOIN sums sb ON sb.feature = b.feature
+LEFT JOIN prod ON prod.fa = a.feature AND prod.fb = b.feature"""
+
+SAMPLED_FEATURE_MEANS_SQL = f"""WITH valid AS ({tables.SAMPLED_USABLE_CELLS_SQL}),
+e AS ({_ENTRIES}),
+s AS (SELECT feature, sum(value) AS t FROM e GROUP BY feature),
+m AS (SELECT count(*) AS m FROM valid)
+SELECT g.feature, CASE WHEN m.m > 0 THEN coalesce(t, 0.0) / m.m END::DOUBLE AS mean
+FROM genes g CROSS JOIN m LEFT JOIN s USING (feature)"""
+
+APPROX_TOP_DETECTED_FEATURES_SQL = f"""{_V}, e AS ({_ENTRIES})
+SELECT feature, count(*)::BIGINT AS n_measured FROM e GROUP BY feature
+ORDER BY n_measured DESC, feature LIMIT 20"""

@@ -70,3 +70,39 @@ def sample_cells(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FR
                  seed: int = SAMPLE_SEED) -> DataFrame:
     """Repeatable one-in-a-thousand sample of stored rows by id."""
     return subset.sample_rows(tables.cells(spark, data_dir), fraction, seed)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_V = f"WITH valid AS ({tables.VALID_CELLS_SQL})"
+_AT = "coalesce(quant[list_position(idx, {f})], 0.0)"
+
+LOAD_MATRIX_SQL = "SELECT id, idx, quant FROM cells"
+
+VALID_CELLS_SQL = f"{_V} SELECT id, idx, quant FROM valid"
+
+SELECT_FEATURES_SQL = f"""{_V}
+SELECT id, [0, 2]::INT[] AS idx, [{_AT.format(f=0)}, {_AT.format(f=2)}]::DOUBLE[] AS quant
+FROM valid"""
+
+SELECT_FEATURES_REINDEXED_SQL = f"""{_V}
+SELECT id, [0, 1]::INT[] AS idx, [{_AT.format(f=0)}, {_AT.format(f=2)}]::DOUBLE[] AS quant
+FROM valid"""
+
+SELECT_FEATURES_UNFILLED_SQL = f"""{_V}
+SELECT id, list_filter(idx, lambda x: x IN (0, 2))::INT[] AS idx,
+       list_filter(quant, lambda x, i: idx[i] IN (0, 2))::DOUBLE[] AS quant
+FROM valid"""
+
+SELECT_FEATURES_BY_NAME_SQL = f"""{_V},
+chosen AS (SELECT list(feature ORDER BY feature) AS fs FROM genes
+           WHERE gene_name IN (SELECT gene_name FROM genes WHERE feature IN (0, 2)))
+SELECT id, chosen.fs::INT[] AS idx,
+       list_transform(chosen.fs, lambda f: coalesce(quant[list_position(idx, f)], 0.0))::DOUBLE[]
+           AS quant
+FROM valid CROSS JOIN chosen"""
+
+FILTER_MIN_MEASUREMENTS_SQL = f"{_V} SELECT id, idx, quant FROM valid WHERE len(idx) >= 2000"
+
+SAMPLE_CELLS_SQL = """
+SELECT id, idx, quant FROM cells
+WHERE ('0x' || substr(md5('0:' || id), 1, 8))::UBIGINT < 0.001 * 4294967296"""

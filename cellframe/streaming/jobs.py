@@ -119,7 +119,7 @@ def stream_feature_means(spark: SparkSession, data_dir: str, out_dir: str | None
     started = drain([query], continuous)
     if continuous:
         return started
-    snap = latest_snapshot(spark, f"{base}/snapshots", "feature int, total double")
+    snap = latest_snapshot(spark, f"{base}/snapshots", "feature int, total double", keys=["feature"])
     m = snap.filter(F.col("feature") == _ROW_COUNT_KEY).select(F.col("total").alias("m"))
     totals = snap.filter(F.col("feature") != _ROW_COUNT_KEY)
     rows = m.first()
@@ -143,4 +143,5 @@ def stream_ingest_source(spark: SparkSession, data_dir: str, out_dir: str | None
         n, base, files_per_batch, continuous)
     if continuous:
         return started
-    return read_matrix(spark, f"{base}/matrix", n).select("id", "idx", "quant")
+    stored = spark.read.parquet(f"{base}/cells").filter(F.col("outcome") == "stored")
+    return with_width(stored.select("id", "idx", "quant"), n)
