@@ -69,7 +69,9 @@ def maps_to_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.
-_W = "(SELECT count(*) FROM genes)"
+# The width is bound once in a one-row table ``w``, which lambdas can read.
+_W = "w.width"
+_WIDTH_ROW = "(SELECT count(*) AS width FROM genes) AS w"
 _PRESENT = "list_filter(idx, lambda x: x IS NOT NULL)"
 
 VALIDATE_CELLS_SQL = f"""
@@ -83,7 +85,7 @@ SELECT id, unnest(list_filter([
     CASE WHEN len(list_filter(idx, lambda x: x < 0 OR x >= {_W})) > 0 THEN 'out_of_range' END,
     CASE WHEN list_sort({_PRESENT}) <> {_PRESENT} THEN 'unsorted' END
   ], lambda k: k IS NOT NULL)) AS violation
-FROM cells"""
+FROM cells, {_WIDTH_ROW}"""
 
 REPEATED_IDS_SQL = """
 SELECT id, count(*)::BIGINT AS n_rows,
@@ -98,7 +100,7 @@ FROM genes GROUP BY gene_name HAVING count(*) >= 2"""
 
 MAPS_TO_MATRIX_SQL = f"""
 WITH ok AS (
-  SELECT id, list_sort(map_entries(counts)) AS e FROM cell_maps
+  SELECT id, list_sort(map_entries(counts)) AS e FROM cell_maps, {_WIDTH_ROW}
   WHERE counts IS NOT NULL
     AND len(list_filter(map_values(counts), lambda v: v IS NULL)) = 0
     AND len(list_filter(map_keys(counts), lambda k: k < 0 OR k >= {_W})) = 0)

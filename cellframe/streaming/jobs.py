@@ -15,6 +15,7 @@ from cellframe.schema import MAPS_SCHEMA, MATRIX_SCHEMA, with_width
 from cellframe.session import run_folder
 from cellframe.sources.maps import from_maps, map_rejects
 from cellframe.sources.matrix_io import read_matrix
+from cellframe.streaming.inputs import parquet_stream
 from cellframe.streaming.sinks import drain, latest_snapshot, snapshot_writer
 from cellframe.streaming.source_state import stream_assemble
 
@@ -22,8 +23,7 @@ FILES_PER_BATCH = 1
 
 
 def _stream(spark: SparkSession, schema: T.StructType, path: str, files: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(files))
-            .parquet(path))
+    return parquet_stream(spark, schema, path, files)
 
 
 def _append(df: DataFrame, path: str, checkpoint: str):

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cellframe.schema import SOURCE_CELLS_SCHEMA, SOURCE_ENTRIES_SCHEMA, with_width
+from cellframe.streaming.inputs import parquet_stream
 from cellframe.streaming.sinks import drain
 
 BLOCK_SIZE = 1 << 16
@@ -224,8 +225,7 @@ def stream_assemble(spark: SparkSession, pointers_path: str, entries_path: str,
     input present at the start to be processed.
     """
     def stream(schema, path):
-        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(files_per_batch))
-                .parquet(path))
+        return parquet_stream(spark, schema, path, files_per_batch)
 
     pointers = stream(SOURCE_CELLS_SCHEMA, pointers_path)
     entries = stream(SOURCE_ENTRIES_SCHEMA, entries_path)
