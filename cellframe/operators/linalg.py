@@ -40,6 +40,11 @@ from cellframe.schema import width_of
 # about (entries x block width x 8) bytes whatever the row lengths are.
 CHUNK_ENTRIES = 262_144
 
+# Stored entries per task of an iteration pass.  Every task sends one dense
+# partial of (width x block) numbers to the sum by feature, so tasks are
+# made large enough that the partial stays about 1% of the task's input.
+ENTRIES_PER_TASK = 32_000_000
+
 
 def _csr_chunks(idx_col: pa.ListArray, quant_col: pa.ListArray, limit: int):
     """Yield (row_offset, rows, lengths, features, values) for consecutive
@@ -163,9 +168,11 @@ def gram_product(rows: DataFrame, q: np.ndarray, n: int,
         summed = (partial.groupBy("feature")
                   .agg(*[F.sum(F.col("z")[j]).alias(f"z{j}") for j in range(b)]))
         out = np.zeros((n, b), dtype=np.float64)
-        pdf = summed.toPandas()
-        if len(pdf):
-            out[pdf["feature"].to_numpy()] = pdf[[f"z{j}" for j in range(b)]].to_numpy()
+        table = summed.toArrow()
+        if table.num_rows:
+            feats = table.column("feature").to_numpy()
+            for j in range(b):
+                out[feats, j] = table.column(f"z{j}").to_numpy()
         return out
     finally:
         _release(ref)
@@ -296,13 +303,47 @@ class Decomposition:
 def column_means(rows: DataFrame, n: int, m: int) -> np.ndarray:
     """Feature means over ``m`` rows (absent = 0) as an n-vector."""
     sums = (rows.select(F.inline(F.arrays_zip(F.col("idx").alias("f"), F.col("quant").alias("v"))))
-            .groupBy("f").agg(F.sum("v").alias("s")).toPandas())
+            .groupBy("f").agg(F.sum("v").alias("s")).toArrow())
     mu = np.zeros(n, dtype=np.float64)
-    if len(sums):
-        mu[sums["f"].to_numpy()] = sums["s"].to_numpy()
+    if sums.num_rows:
+        mu[sums.column("f").to_numpy()] = sums.column("s").to_numpy()
     return mu / m
 
 
+def _pass_partitions(current: int, entries: int, parallelism: int) -> int:
+    """Partition count for the cached rows of an iterative fit: about
+    ``ENTRIES_PER_TASK`` entries per task, never fewer tasks than the
+    cluster's parallelism while there are entries to spread."""
+    by_size = max(1, math.ceil(entries / ENTRIES_PER_TASK))
+    return max(by_size, min(parallelism, max(1, entries // 1000)))
+
+
+def _cached_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``idx, quant`` of ``rows`` cached for repeated passes with a
+    partitioning suited to them, and the row count.
+
+    The rows are cached as read; when their partition count is far from the
+    one wanted, they are coalesced (too many small tasks) or spread by a
+    round-robin repartition (too few), and that result is cached instead.
+    """
+    data = rows.select("idx", "quant").persist(StorageLevel.MEMORY_AND_DISK)
+    stats = data.agg(F.count(F.lit(1)).alias("m"),
+                     F.coalesce(F.sum(F.size("idx")), F.lit(0)).alias("e")).first()
+    m, entries = int(stats.m), int(stats.e)
+    current = data.rdd.getNumPartitions()
+    want = _pass_partitions(current, entries, data.sparkSession.sparkContext.defaultParallelism)
+    if want * 2 <= current:
+        spread = data.coalesce(want)
+    elif want >= current * 2:
+        spread = data.repartition(want)
+    else:
+        return data, m
+    spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    data.unpersist()
+    return spread, m
+
+
 def _total_variance(rows: DataFrame, mu: np.ndarray, m: int) -> float:
     """Trace of the covariance: (sum of squared entries - m |mu|^2) / (m-1)."""
     sq = rows.agg(F.sum(F.aggregate("quant", F.lit(0.0), lambda acc, x: acc + x * x))).first()[0] or 0.0
@@ -325,9 +366,8 @@ def truncated_svd(rows: DataFrame, k: int = 2, center: bool = False,
     if not 1 <= k <= n:
         raise ValueError(f"k must lie in [1, {n}]")
     spark = rows.sparkSession
-    data = rows.select("idx", "quant").persist(StorageLevel.MEMORY_AND_DISK)
+    data, m = _cached_rows(rows)
     try:
-        m = data.count()
         empty = Decomposition(n, m, np.zeros(0), np.zeros((n, 0)),
                               np.zeros(n) if center else None, None, 0, True)
         if m < max(min_rows, 1):
