@@ -164,16 +164,38 @@ def centred_dense(valid: DataFrame, means: np.ndarray,
     return out.withColumnRenamed("dense", "centred")
 
 
-def transpose(valid: DataFrame) -> DataFrame:
-    """Feature-major matrix: per stored feature, the cells storing it.
-
-    ``feature, n_cells, ids, values``; entries sorted by id (binary order),
-    then value with NaN last.  A feature's row holds one entry per cell
-    storing it, so the largest row is bounded by the number of cells.
+def transpose_blocks(valid: DataFrame, prefix_chars: int = 3) -> DataFrame:
+    """Feature-major matrix in blocks: per stored feature and id block, the
+    cells storing the feature.
+
+    ``feature, block, n_cells, ids, values``; a block holds the ids that
+    start with the same ``prefix_chars`` characters, so blocks in ascending
+    ``block`` order are ids in ascending binary order, and a widely stored
+    feature is spread over many blocks (64 for three letters of a
+    four-letter barcode alphabet) instead of one group.  Entries inside a
+    block are sorted by id, then value with NaN last.
     """
-    e = to_entries(valid)
-    return (e.groupBy("feature")
+    e = to_entries(valid).withColumn("block", F.substring("id", 1, int(prefix_chars)))
+    return (e.groupBy("feature", "block")
             .agg(F.count(F.lit(1)).alias("n_cells"),
                  F.array_sort(F.collect_list(F.struct("id", "value"))).alias("p"))
-            .select("feature", "n_cells", F.col("p.id").alias("ids"),
+            .select("feature", "block", "n_cells", F.col("p.id").alias("ids"),
                     F.col("p.value").alias("values")))
+
+
+def transpose(valid: DataFrame, prefix_chars: int = 3) -> DataFrame:
+    """Feature-major matrix: per stored feature, the cells storing it.
+
+    ``feature, n_cells, ids, values``; entries sorted by id (binary order),
+    then value with NaN last.  The sorting runs on the blocks of
+    ``transpose_blocks``; a feature's row is then only the concatenation of
+    its sorted blocks.  The row still holds one entry per cell storing the
+    feature, so for matrices of many millions of cells use
+    ``transpose_blocks`` directly.
+    """
+    blocks = transpose_blocks(valid, prefix_chars)
+    parts = F.array_sort(F.collect_list(F.struct("block", "ids", "values")))
+    return (blocks.groupBy("feature")
+            .agg(F.sum("n_cells").alias("n_cells"), parts.alias("b"))
+            .select("feature", "n_cells", F.flatten(F.col("b.ids")).alias("ids"),
+                    F.flatten(F.col("b.values")).alias("values")))
