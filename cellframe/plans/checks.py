@@ -68,7 +68,7 @@ def maps_to_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return read_matrix(spark, f"{base}/matrix")
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return.
 # The width is bound once in a one-row table ``w``, which lambdas can read.
 _W = "w.width"
 _WIDTH_ROW = "(SELECT count(*) AS width FROM genes) AS w"

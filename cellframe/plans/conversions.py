@@ -41,7 +41,7 @@ def transpose_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert.transpose(_valid(spark, data_dir))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return.
 _V = f"WITH valid AS ({tables.VALID_CELLS_SQL})"
 
 MATRIX_ENTRIES_SQL = f"""{_V}

@@ -127,7 +127,7 @@ def approx_top_detected_features(spark: SparkSession, data_dir: str, top: int =
     return sketches.approx_top_detected(_valid(spark, data_dir), top)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return.
 _V = f"WITH valid AS ({tables.VALID_CELLS_SQL})"
 _ZEROS = "len(list_filter(quant, lambda x: x = 0))"
 

@@ -72,7 +72,7 @@ def sample_cells(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FR
     return subset.sample_rows(tables.cells(spark, data_dir), fraction, seed)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return.
 _V = f"WITH valid AS ({tables.VALID_CELLS_SQL})"
 _AT = "coalesce(quant[list_position(idx, {f})], 0.0)"
 

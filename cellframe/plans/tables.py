@@ -49,7 +49,7 @@ def source_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SOURCE_ENTRIES_SCHEMA).parquet(table_path(data_dir, "source_entries"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
+# DuckDB SQL (tables registered as views under their names) for
 # the rows every matrix job works on.  The width is the row count of genes.
 WIDTH_SQL = "(SELECT count(*) FROM genes)"
 
