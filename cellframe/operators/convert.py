@@ -183,7 +183,7 @@ def transpose_blocks(valid: DataFrame, prefix_chars: int = 3) -> DataFrame:
                     F.col("p.value").alias("values")))
 
 
-def transpose(valid: DataFrame, prefix_chars: int = 3) -> DataFrame:
+def transpose(valid: DataFrame, prefix_chars: int = 2) -> DataFrame:
     """Feature-major matrix: per stored feature, the cells storing it.
 
     ``feature, n_cells, ids, values``; entries sorted by id (binary order),
