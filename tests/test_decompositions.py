@@ -16,6 +16,7 @@ from cellframe.operators.subset import usable_rows, valid_rows
 from cellframe.plans import decompositions as D
 from cellframe.plans import tables
 from cellframe.sources.maps import from_maps
+from conftest import odd_dir
 
 WIDTH = 12
 
@@ -98,84 +99,94 @@ def test_all_zero_matrix_gives_empty_model(spark):
 
 # Jobs over the stored tables.
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request, sf_dir):
+    if request.param == "sf0.01":
+        return sf_dir
+    path = odd_dir()
+    if path is None:
+        pytest.skip("no odd tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def usable(spark, sf_dir):
-    cells = tables.cells(spark, sf_dir)
+def usable(spark, data_dir):
+    cells = tables.cells(spark, data_dir)
     rows = [(r.id, list(r.idx), list(r.quant))
             for r in usable_rows(valid_rows(cells)).collect()]
-    return rows, _dense(rows, tables.width(spark, sf_dir))
+    return rows, _dense(rows, tables.width(spark, data_dir))
 
 
-def test_svd_uncentred_job(spark, sf_dir, usable):
+def test_svd_uncentred_job(spark, data_dir, usable):
     _, a = usable
     s, v, _ = _expected(a, 2, False)
-    got = D.svd_uncentred(spark, sf_dir).collect()
+    got = D.svd_uncentred(spark, data_dir).collect()
     for r in got:
         assert r.singular_value == pytest.approx(s[r.component], rel=1e-8)
         assert r.loading == pytest.approx(v[r.feature, r.component], abs=1e-8)
     assert len(got) == 2 * a.shape[1]
 
 
-def test_centred_svd_and_pca_jobs(spark, sf_dir, usable):
+def test_centred_svd_and_pca_jobs(spark, data_dir, usable):
     _, a = usable
     s, v, _ = _expected(a, 2, True)
-    for r in D.centred_svd(spark, sf_dir).filter("abs(loading) > 1e-3").collect():
+    for r in D.centred_svd(spark, data_dir).filter("abs(loading) > 1e-3").collect():
         assert r.singular_value == pytest.approx(s[r.component], rel=1e-8)
         assert r.loading == pytest.approx(v[r.feature, r.component], abs=1e-8)
     share = s ** 2 / (a.shape[0] - 1) / np.var(a, axis=0, ddof=1).sum()
-    for r in D.pca_fit(spark, sf_dir).filter("feature < 50").collect():
+    for r in D.pca_fit(spark, data_dir).filter("feature < 50").collect():
         assert r.share == pytest.approx(share[r.component], rel=1e-8)
         assert r.loading == pytest.approx(v[r.feature, r.component], abs=1e-8)
 
 
-def test_scores_and_left_vectors(spark, sf_dir, usable):
+def test_scores_and_left_vectors(spark, data_dir, usable):
     rows, a = usable
     _, v, mu = _expected(a, 2, True)
     index = {rid: i for i, (rid, _, _) in enumerate(rows)}
-    raw = {r.id: (r.pc1, r.pc2) for r in D.pca_scores(spark, sf_dir).collect()}
-    centred = {r.id: (r.pc1, r.pc2) for r in D.pca_scores_centred(spark, sf_dir).collect()}
+    raw = {r.id: (r.pc1, r.pc2) for r in D.pca_scores(spark, data_dir).collect()}
+    centred = {r.id: (r.pc1, r.pc2) for r in D.pca_scores_centred(spark, data_dir).collect()}
     for rid, i in index.items():
         np.testing.assert_allclose(raw[rid], a[i] @ v, rtol=1e-7, atol=1e-7)
         np.testing.assert_allclose(centred[rid], (a[i] - mu) @ v, rtol=1e-7, atol=1e-7)
     s, vu, _ = _expected(a, 2, False)
-    left = {r.id: (r.u1, r.u2) for r in D.left_vectors(spark, sf_dir).collect()}
+    left = {r.id: (r.u1, r.u2) for r in D.left_vectors(spark, data_dir).collect()}
     for rid, i in index.items():
         np.testing.assert_allclose(left[rid], a[i] @ vu / s, rtol=1e-7, atol=1e-9)
 
 
-def test_approx_singular_values_within_one_percent(spark, sf_dir, usable):
+def test_approx_singular_values_within_one_percent(spark, data_dir, usable):
     _, a = usable
     s, _, _ = _expected(a, 2, False)
-    for r in D.approx_singular_values(spark, sf_dir).collect():
+    for r in D.approx_singular_values(spark, data_dir).collect():
         assert abs(r.singular_value - s[r.component]) <= 0.01 * s[r.component]
 
 
-def test_top_loading_genes_and_dominant(spark, sf_dir, usable):
+def test_top_loading_genes_and_dominant(spark, data_dir, usable):
     _, a = usable
     _, v, _ = _expected(a, 2, False)
-    top = D.top_loading_genes(spark, sf_dir).collect()
+    top = D.top_loading_genes(spark, data_dir).collect()
     for c in range(2):
         order = sorted(range(a.shape[1]), key=lambda f: (-abs(v[f, c]), f))[:10]
         got = [r.feature for r in sorted((r for r in top if r.component == c), key=lambda r: r.rank)]
         assert got == order
-    dom = {r.component: r.feature for r in D.dominant_features(spark, sf_dir).collect()}
+    dom = {r.component: r.feature for r in D.dominant_features(spark, data_dir).collect()}
     for c in range(2):
         assert dom[c] == int(np.argmax(v[:, c]))
 
 
-def test_embedding_grid_counts_every_usable_row(spark, sf_dir, usable):
+def test_embedding_grid_counts_every_usable_row(spark, data_dir, usable):
     rows, _ = usable
-    grid = D.embedding_grid(spark, sf_dir).collect()
+    grid = D.embedding_grid(spark, data_dir).collect()
     assert sum(r.n_samples for r in grid) == len(rows)
     assert all(1 <= r.x_bin <= 20 and 1 <= r.y_bin <= 20 for r in grid)
 
 
-def test_project_new_cells(spark, sf_dir, usable):
+def test_project_new_cells(spark, data_dir, usable):
     _, a = usable
     s, v, _ = _expected(a, 2, False)
-    n = tables.width(spark, sf_dir)
-    new = from_maps(tables.cell_maps(spark, sf_dir), n).collect()
-    got = {r.id: (r.u1, r.u2) for r in D.project_new_cells(spark, sf_dir).collect()}
+    n = tables.width(spark, data_dir)
+    new = from_maps(tables.cell_maps(spark, data_dir), n).collect()
+    got = {r.id: (r.u1, r.u2) for r in D.project_new_cells(spark, data_dir).collect()}
     assert len(got) == len({r.id for r in new})
     for r in new:
         x = _dense([(r.id, list(r.idx), list(r.quant))], n)[0]
