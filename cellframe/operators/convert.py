@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellframe.operators.linalg import check_broadcast_size
 from cellframe.schema import width_of, with_width
 
 
@@ -156,6 +157,7 @@ def centred_dense(valid: DataFrame, means: np.ndarray,
     """
     mu = np.ascontiguousarray(np.asarray(means, dtype=np.float64))
     n = mu.shape[0]
+    check_broadcast_size(mu)
     ref = valid.sparkSession.sparkContext.broadcast(mu)
     schema = T.StructType([T.StructField("id", T.StringType()),
                            T.StructField("dense", T.ArrayType(T.DoubleType()))])

@@ -120,8 +120,23 @@ def _multiply_kernel(w_ref, k: int, limit: int, keep: list[int], names: list[str
     return run
 
 
+# Largest dense matrix (width x columns) shipped to every task.  The
+# matrices broadcast here grow with the width, never with the row count; a
+# width of 28,000 with a block of 12 columns is about 2.7 MB.
+MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+
+
+def check_broadcast_size(value: np.ndarray) -> None:
+    """Refuse to broadcast an array above ``MAX_BROADCAST_BYTES``."""
+    if value.nbytes > MAX_BROADCAST_BYTES:
+        raise ValueError(
+            f"a {value.shape} matrix ({value.nbytes} bytes) is too large to send to every "
+            f"task; the limit is {MAX_BROADCAST_BYTES} bytes")
+
+
 def _share(spark: SparkSession, value: np.ndarray):
-    """Broadcast a NumPy array when a SparkContext is available."""
+    """Broadcast a NumPy array (size checked) when a SparkContext is available."""
+    check_broadcast_size(value)
     try:
         return spark.sparkContext.broadcast(value)
     except Exception:

@@ -5,9 +5,17 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+import pytest
+
 from cellframe import with_width
 from cellframe.operators.convert import transpose, transpose_blocks
-from cellframe.operators.linalg import ENTRIES_PER_TASK, _pass_partitions
+from cellframe.operators.linalg import (
+    ENTRIES_PER_TASK,
+    MAX_BROADCAST_BYTES,
+    _pass_partitions,
+    check_broadcast_size,
+)
 from cellframe.sources.compressed import from_compressed, overlapping_cells
 
 
@@ -63,3 +71,9 @@ def test_pass_partitions():
     assert _pass_partitions(1, 500, 8) == 1
     assert _pass_partitions(100_000, 100 * ENTRIES_PER_TASK, 2000) == 2000
     assert _pass_partitions(100_000, 10_000 * ENTRIES_PER_TASK, 2000) == 10_000
+
+
+def test_broadcast_size_is_checked():
+    check_broadcast_size(np.zeros((28_000, 12)))
+    with pytest.raises(ValueError):
+        check_broadcast_size(np.zeros(MAX_BROADCAST_BYTES // 8 + 1))
