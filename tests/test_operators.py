@@ -16,7 +16,7 @@ from cellframe.operators.linalg import (
     _pass_partitions,
     check_broadcast_size,
 )
-from cellframe.sources.compressed import from_compressed, overlapping_cells
+from cellframe.sources.compressed import from_compressed, overlapping_cells, source_faults
 
 
 def test_overlapping_cells_matches_pair_scan(spark):
@@ -35,6 +35,27 @@ def test_overlapping_cells_matches_pair_scan(spark):
     assert got == want
 
 
+def test_repeated_barcodes_match_brute_force(spark):
+    # Made-up pointers: one barcode shared by a third of a library, null
+    # barcodes, exact copies of a pointer and barcodes repeated across
+    # libraries only.
+    rnd = random.Random(7)
+    rows = []
+    for lib in (0, 1):
+        for col in range(90):
+            bc = "HOT-1" if col % 3 == 0 else rnd.choice(["A-1", "C-1", None, f"U{lib}-{col}"])
+            rows.append((lib, col, bc, col * 10, col * 10 + 4))
+    rows.append(rows[1])
+    pdf = spark.createDataFrame(rows, "library int, col long, barcode string, start long, stop long")
+    edf = spark.createDataFrame([], "library int, pos long, feature int, value int")
+    got = {(r.library, r.col) for r in source_faults(pdf, edf, 5).collect()
+           if r.kind == "repeated_barcode"}
+    distinct = {(lib, col): bc for lib, col, bc, _, _ in rows}
+    want = {(lib, col) for (lib, col), bc in distinct.items()
+            if sum(1 for (l2, _), b2 in distinct.items() if l2 == lib and b2 == bc) > 1}
+    assert got == want and (0, 0) in got
+
+
 def test_compressed_cells_across_blocks(spark):
     # Made-up source: one library, cells crossing block borders, an empty
     # cell, a repeated entry row and a reversed range.
