@@ -247,7 +247,7 @@ class Decomposition:
             "loading": pa.array(self.components.T.reshape(-1), type=pa.float64()),
             "singular_value": pa.array(np.repeat(self.singular_values, n), type=pa.float64()),
         })
-        return spark.createDataFrame(table.to_pandas()) if k else spark.createDataFrame(
+        return spark.createDataFrame(table) if k else spark.createDataFrame(
             [], "component int, feature int, loading double, singular_value double")
 
     def pca_table(self, spark: SparkSession) -> DataFrame:
@@ -295,9 +295,9 @@ class Decomposition:
         cols = {f"v{j}": self.components[:, j] for j in range(self.k)}
         if self.means is not None:
             cols["mean"] = self.means
-        pdf = pa.table({"feature": pa.array(np.arange(self.n_features, dtype=np.int32)),
-                        **{c: pa.array(v, type=pa.float64()) for c, v in cols.items()}}).to_pandas()
-        (spark.createDataFrame(pdf).coalesce(1).write
+        table = pa.table({"feature": pa.array(np.arange(self.n_features, dtype=np.int32)),
+                          **{c: pa.array(v, type=pa.float64()) for c, v in cols.items()}})
+        (spark.createDataFrame(table).coalesce(1).write
          .option("compression", "zstd").mode("errorifexists").parquet(f"{path}/vectors"))
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.mode("errorifexists").parquet(f"{path}/meta")
