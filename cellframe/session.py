@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,9 +33,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, not yet existing folder path for one run of job ``name``."""
-    base = shared_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        return f"{base.rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
-    local = base[len("file:"):] if base.startswith("file:") else base
-    return os.path.join(local, "runs", f"{name}-{uuid.uuid4().hex}")
+    """A new, not yet existing folder for one run of job ``name``, as a URI if the shared one is."""
+    return f"{shared_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
