@@ -7,12 +7,14 @@ partition whatever the row count.  Results cover every feature 0..n-1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellframe.operators.convert import to_entries
 from cellframe.schema import width_of
 
+# Stands for the rows themselves among the features they store.
+ROW_COUNT = -1
+
 
 def all_features(spark: SparkSession, n: int) -> DataFrame:
     """``feature int`` for 0..n-1."""
@@ -23,7 +25,7 @@ def stored_stats(valid: DataFrame) -> DataFrame:
     """Per stored feature: count, true zeros, sum and the population variance
     of its stored values (Spark's merge of central moments, numerically
     stable)."""
-    e = to_entries(valid)
+    e = valid.select(F.inline(F.arrays_zip(F.col("idx").alias("feature"), F.col("quant").alias("value"))))
     return (e.groupBy("feature")
             .agg(F.count(F.lit(1)).alias("n_measured"),
                  F.sum((F.col("value") == 0.0).cast("long")).alias("n_true_zeros"),
@@ -48,25 +50,29 @@ def feature_moments(usable: DataFrame, n_features: int | None = None,
 
     Absent values are zeros that still count.  The variance joins the stored
     values' moments with the ``m - c`` zeros by the parallel-variance rule,
-    avoiding the cancellation of ``E[x^2] - E[x]^2``.  ``m`` (the row count)
-    may be passed when already known.
+    avoiding the cancellation of ``E[x^2] - E[x]^2``.  The row count ``m`` is
+    counted in the same pass, as a feature of its own, unless it is given.
     """
     n = width_of(usable, n_features)
     if m is None:
-        m = usable.count()
-    stats = stored_stats(usable)
-    out = all_features(usable.sparkSession, n).join(stats, "feature", "left")
-    if m == 0:
-        return out.select("feature", F.lit(None).cast("double").alias("mean"),
-                          F.lit(None).cast("double").alias("variance"))
+        row = F.array(F.lit(ROW_COUNT).cast("int")), F.array(F.lit(0.0))
+        counted = usable.select(F.concat("idx", row[0]).alias("idx"), F.concat("quant", row[1]).alias("quant"))
+        every = Window.partitionBy(F.lit(0))  # one row per feature, so bounded by the width
+        stats = stored_stats(counted).withColumn(
+            "m", F.max(F.when(F.col("feature") == ROW_COUNT, F.col("n_measured"))).over(every))
+        features = all_features(usable.sparkSession, n).unionByName(
+            usable.sparkSession.createDataFrame([(ROW_COUNT,)], "feature int"))
+        out = features.join(stats, "feature", "left").withColumn("m", F.max("m").over(every).cast("double"))
+        out = out.filter(F.col("feature") != ROW_COUNT)
+    else:
+        out = (all_features(usable.sparkSession, n).join(stored_stats(usable), "feature", "left")
+               .withColumn("m", F.when(F.lit(m) > 0, F.lit(float(m)))))
+    rows = F.col("m")
     c = F.coalesce(F.col("n_measured"), F.lit(0)).cast("double")
     s = F.coalesce(F.col("total"), F.lit(0.0))
     stored_mean = F.when(c > 0, s / c).otherwise(F.lit(0.0))
-    m2 = (F.coalesce(F.col("stored_var"), F.lit(0.0)) * c
-          + stored_mean * stored_mean * c * (F.lit(float(m)) - c) / F.lit(float(m)))
-    variance = (m2 / F.lit(float(m - 1))) if m >= 2 else F.lit(None).cast("double")
-    return out.select("feature", (s / F.lit(float(m))).alias("mean"),
-                      variance.alias("variance"))
+    m2 = F.coalesce(F.col("stored_var"), F.lit(0.0)) * c + stored_mean * stored_mean * c * (rows - c) / rows
+    return out.select("feature", (s / rows).alias("mean"), F.when(rows >= 2, m2 / (rows - 1)).alias("variance"))
 
 
 def feature_means(usable: DataFrame, n_features: int | None = None,

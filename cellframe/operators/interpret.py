@@ -10,23 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellframe.sources.matrix_io import feature_width
-
-# Largest feature dictionary joined by broadcast; wider ones are joined by
-# a shuffle on ``feature``.
-BROADCAST_FEATURES = 5_000_000
-
 
 def annotate(df: DataFrame, features: DataFrame) -> DataFrame:
-    """Left join of ``gene_id`` and ``gene_name`` on ``feature``.
-
-    The dictionary has one row per feature; it is broadcast when its row
-    count is within ``BROADCAST_FEATURES``.
-    """
-    genes = features.select("feature", "gene_id", "gene_name")
-    if feature_width(features) <= BROADCAST_FEATURES:
-        genes = F.broadcast(genes)
-    return df.join(genes, "feature", "left")
+    """Left join of ``gene_id`` and ``gene_name`` on ``feature``; Spark picks
+    the join by the dictionary's size."""
+    return df.join(features.select("feature", "gene_id", "gene_name"), "feature", "left")
 
 
 def dominant_features(loadings: DataFrame) -> DataFrame:

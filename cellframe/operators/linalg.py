@@ -10,21 +10,19 @@ pass over the rows computes ``Z = A^T (A Q)`` for an n x b block ``Q``: each
 task accumulates its rows' contribution for the features it touches, and a
 Spark aggregation by feature sums the partials.  The driver only ever holds
 n x b numbers (the width times the block size), never anything that grows
-with the number of rows.  Centring is algebraic,
-
-    (A - 1 mu^T)^T (A - 1 mu^T) Q = A^T (A Q) - m mu (mu^T Q),
-
-so the dense centred matrix is never formed.  After every pass a
-Rayleigh-Ritz step gives the current singular values and vectors and their
-residuals; iteration stops when the residual of the leading k vectors is
-below ``tol`` (relative to the largest eigenvalue of A^T A).
+with the number of rows.  Centring works on the products: with ``B = A - 1
+mu^T`` a task subtracts ``mu^T Q`` from each row of ``Y = A Q``, and ``B^T Y =
+A^T Y - mu (1^T Y)``, so the dense centred matrix is never formed and large
+means cost no precision.  After every pass a Rayleigh-Ritz step gives the
+current singular values and vectors and their residuals; iteration stops when
+the residual of each of the leading k vectors is below ``tol`` (relative to its
+eigenvalue) or as small as rounding allows.
 """
 
 from __future__ import annotations
 
 import json
 import math
-import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,16 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellframe.operators.features import feature_moments
 from cellframe.schema import width_of
 
 # Entries multiplied at once inside a task; bounds the kernel's memory to
 # about (entries x block width x 8) bytes whatever the row lengths are.
 CHUNK_ENTRIES = 262_144
 
-# Stored entries per task of an iteration pass.  Every task sends one dense
-# partial of (width x block) numbers to the sum by feature, so tasks are
-# made large enough that the partial stays about 1% of the task's input.
-ENTRIES_PER_TASK = 32_000_000
+# Keys of a task's sums over all of its rows, beside the features.
+SUM_KEY, SQUARES_KEY = -1, -2
 
 
 def _csr_chunks(idx_col: pa.ListArray, quant_col: pa.ListArray, limit: int):
@@ -77,29 +74,30 @@ def _row_products(rows: int, lengths: np.ndarray, feats: np.ndarray, vals: np.nd
     return out
 
 
-def _gram_kernel(q_ref, n: int, b: int, limit: int):
-    """Per-task partial of ``A^T (A Q)`` for the features the task touches."""
+def _gram_kernel(q_ref, shift: np.ndarray, n: int, b: int, limit: int):
+    """Per-task partial of ``A^T Y`` with ``Y = A Q - shift`` for the features
+    the task touches, and the sums of ``Y`` and of its squares."""
     def run(batches):
         q = q_ref.value if hasattr(q_ref, "value") else q_ref
         z = np.zeros((n, b), dtype=np.float64)
         touched = np.zeros(n, dtype=bool)
+        total, squares = np.zeros(b), np.zeros(b)
         for rb in batches:
             for _, rows, lengths, feats, vals in _csr_chunks(rb.column(0), rb.column(1), limit):
-                if feats.size == 0:
-                    continue
-                y = _row_products(rows, lengths, feats, vals, q)
+                y = _row_products(rows, lengths, feats, vals, q) - shift
+                total += y.sum(axis=0)
+                squares += (y * y).sum(axis=0)
                 per_entry = y[np.repeat(np.arange(rows), lengths)] * vals[:, None]
                 for j in range(b):
                     z[:, j] += np.bincount(feats, weights=per_entry[:, j], minlength=n)
                 touched[feats] = True
-        rows_out = np.flatnonzero(touched)
-        if rows_out.size:
-            block = z[rows_out].reshape(-1)
-            offsets = pa.array(np.arange(rows_out.size + 1, dtype=np.int32) * b, type=pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows_out.astype(np.int32)),
-                 pa.ListArray.from_arrays(offsets, pa.array(block, type=pa.float64()))],
-                names=["feature", "z"])
+        features = np.flatnonzero(touched)
+        keys = np.append(features, [SUM_KEY, SQUARES_KEY]).astype(np.int32)
+        block = np.concatenate([z[features], [total, squares]]).reshape(-1)
+        offsets = pa.array(np.arange(keys.size + 1, dtype=np.int32) * b, type=pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys), pa.ListArray.from_arrays(offsets, pa.array(block, type=pa.float64()))],
+            names=["feature", "z"])
     return run
 
 
@@ -170,25 +168,30 @@ def multiply(rows: DataFrame, weights: np.ndarray, chunk_entries: int = CHUNK_EN
         _multiply_kernel(ref, k, chunk_entries, keep, [f.name for f in schema.fields]), schema)
 
 
-def gram_product(rows: DataFrame, q: np.ndarray, n: int,
-                 chunk_entries: int = CHUNK_ENTRIES) -> np.ndarray:
-    """``A^T (A Q)`` as an n x b array (one Spark job)."""
+def gram_product(rows: DataFrame, q: np.ndarray, n: int, means: np.ndarray | None = None,
+                 chunk_entries: int = CHUNK_ENTRIES) -> tuple[np.ndarray, np.ndarray]:
+    """``B^T (B Q)`` as an n x b array and the squared lengths of the columns
+    of ``B Q``, where B is the matrix less ``means`` (one Spark job)."""
     b = q.shape[1]
     spark = rows.sparkSession
+    shift = np.zeros(b) if means is None else means @ q
     ref = _share(spark, np.ascontiguousarray(q))
     schema = T.StructType([T.StructField("feature", T.IntegerType()),
                            T.StructField("z", T.ArrayType(T.DoubleType()))])
     try:
-        partial = rows.select("idx", "quant").mapInArrow(_gram_kernel(ref, n, b, chunk_entries), schema)
+        partial = rows.select("idx", "quant").mapInArrow(_gram_kernel(ref, shift, n, b, chunk_entries), schema)
         summed = (partial.groupBy("feature")
                   .agg(*[F.sum(F.col("z")[j]).alias(f"z{j}") for j in range(b)]))
-        out = np.zeros((n, b), dtype=np.float64)
+        out = np.zeros((n + 2, b), dtype=np.float64)  # the two sums stand at the end, where negative keys point
         table = summed.toArrow()
         if table.num_rows:
             feats = table.column("feature").to_numpy()
             for j in range(b):
                 out[feats, j] = table.column(f"z{j}").to_numpy()
-        return out
+        z = out[:n]
+        if means is not None:
+            z = z - np.outer(means, out[SUM_KEY])
+        return z, out[SQUARES_KEY]
     finally:
         _release(ref)
 
@@ -315,124 +318,64 @@ class Decomposition:
                    means, meta["total_variance"], meta["iterations"], meta["converged"])
 
 
-def column_means(rows: DataFrame, n: int, m: int) -> np.ndarray:
-    """Feature means over ``m`` rows (absent = 0) as an n-vector."""
-    sums = (rows.select(F.inline(F.arrays_zip(F.col("idx").alias("f"), F.col("quant").alias("v"))))
-            .groupBy("f").agg(F.sum("v").alias("s")).toArrow())
-    mu = np.zeros(n, dtype=np.float64)
-    if sums.num_rows:
-        mu[sums.column("f").to_numpy()] = sums.column("s").to_numpy()
-    return mu / m
-
-
-def _pass_partitions(current: int, entries: int, parallelism: int) -> int:
-    """Partition count for the cached rows of an iterative fit: about
-    ``ENTRIES_PER_TASK`` entries per task, never fewer tasks than the
-    cluster's parallelism while there are entries to spread."""
-    by_size = max(1, math.ceil(entries / ENTRIES_PER_TASK))
-    return max(by_size, min(parallelism, max(1, entries // 1000)))
-
-
-def _cached_rows(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``idx, quant`` of ``rows`` cached for repeated passes with a
-    partitioning suited to them, and the row count.
-
-    The rows are cached as read; when their partition count is far from the
-    one wanted, they are coalesced (too many small tasks) or spread by a
-    round-robin repartition (too few), and that result is cached instead.
-    """
-    data = rows.select("idx", "quant").persist(StorageLevel.MEMORY_AND_DISK)
-    stats = data.agg(F.count(F.lit(1)).alias("m"),
-                     F.coalesce(F.sum(F.size("idx")), F.lit(0)).alias("e")).first()
-    m, entries = int(stats.m), int(stats.e)
-    current = data.rdd.getNumPartitions()
-    want = _pass_partitions(current, entries, data.sparkSession.sparkContext.defaultParallelism)
-    if want * 2 <= current:
-        spread = data.coalesce(want)
-    elif want >= current * 2:
-        spread = data.repartition(want)
-    else:
-        return data, m
-    spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
-    spread.count()
-    data.unpersist()
-    return spread, m
-
-
-def _total_variance(rows: DataFrame, mu: np.ndarray, m: int) -> float:
-    """Trace of the covariance: (sum of squared entries - m |mu|^2) / (m-1)."""
-    sq = rows.agg(F.sum(F.aggregate("quant", F.lit(0.0), lambda acc, x: acc + x * x))).first()[0] or 0.0
-    return float((sq - m * float(mu @ mu)) / (m - 1)) if m >= 2 else float("nan")
-
-
 def truncated_svd(rows: DataFrame, k: int = 2, center: bool = False,
                   n_features: int | None = None, block: int | None = None,
                   tol: float = 1e-11, max_iter: int = 200, seed: int = 0,
-                  value_tol: float | None = None, min_rows: int = 1) -> Decomposition:
+                  value_tol: float | None = None, min_rows: int = 1,
+                  keep_zero: bool = False) -> Decomposition:
     """Rank-k SVD of the (optionally centred) matrix of ``rows``.
 
-    ``rows`` must be valid and NaN-free.  Components with singular values
-    at or below ``1e-7 * s1`` are treated as zero and dropped.  With
-    ``value_tol`` set, iteration stops once the singular values change by
-    less than that relative amount between passes (a cheap estimate).
-    Fewer than ``min_rows`` rows give an empty model.
+    ``rows`` must be valid and NaN-free.  Components whose singular value is 0,
+    up to rounding of the uncentred values, are dropped unless ``keep_zero``.
+    ``value_tol`` replaces ``tol`` where only singular values matter: a residual
+    bounds the distance to the next true eigenvalue, so half of ``value_tol``
+    bounds a singular value's relative error.  Fewer than ``min_rows`` rows give an empty model.  A fit
+    that hasn't converged after ``max_iter`` passes raises an error.
     """
     n = width_of(rows, n_features)
     if not 1 <= k <= n:
         raise ValueError(f"k must lie in [1, {n}]")
-    spark = rows.sparkSession
-    data, m = _cached_rows(rows)
+    data = rows.select("idx", "quant").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        empty = Decomposition(n, m, np.zeros(0), np.zeros((n, 0)),
-                              np.zeros(n) if center else None, None, 0, True)
+        m = data.count()
         if m < max(min_rows, 1):
-            return empty
-        mu = column_means(data, n, m) if center else None
+            return Decomposition(n, m, np.zeros(0), np.zeros((n, 0)), np.zeros(n) if center else None)
+        mu, total, scale = None, None, 0.0
+        if center:
+            moments = feature_moments(data, n, m).toArrow().sort_by("feature")
+            mu = moments["mean"].to_numpy()
+            variance = float(np.nansum(moments["variance"].to_numpy())) if m >= 2 else 0.0
+            total = variance if m >= 2 else float("nan")
+            scale = math.sqrt((m - 1) * variance + m * float(mu @ mu))
         b = min(n, block or max(k + 10, 2 * k))
-        rng = np.random.default_rng(seed)
-        q, _ = np.linalg.qr(rng.standard_normal((n, b)))
-        theta_prev = None
-        residuals: list = []
-        converged = False
-        it = 0
-        vecs = np.zeros((n, 0))
-        theta = np.zeros(0)
+        q, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((n, b)))
+        rounding = np.finfo(float).eps
+        residuals: list[float] = []
         for it in range(1, max_iter + 1):
-            z = gram_product(data, q, n)
-            if center:
-                z -= m * np.outer(mu, mu @ q)
+            z, _ = gram_product(data, q, n, mu)
             h = q.T @ z
-            h = (h + h.T) / 2
-            evals, w = np.linalg.eigh(h)
-            order = np.argsort(evals)[::-1]
-            evals, w = evals[order], w[:, order]
-            vecs = q @ w
-            zw = z @ w
-            top = max(evals[0], 0.0)
-            if top <= 0:
-                converged = True
-                theta = evals
+            evals, w = np.linalg.eigh((h + h.T) / 2)
+            evals, w = np.maximum(evals[::-1], 0.0), w[:, ::-1]
+            vecs, zw = q @ w, z @ w
+            scale = max(scale, math.sqrt(evals[0]))
+            zero = rounding * max(m, n) * scale
+            if evals[0] <= zero ** 2:
                 break
-            kk = min(k, b)
-            res = np.linalg.norm(zw[:, :kk] - vecs[:, :kk] * evals[:kk], axis=0) / top
-            residuals.append(float(res.max()))
-            theta = evals
-            if value_tol is not None and theta_prev is not None:
-                change = np.abs(np.sqrt(np.maximum(evals[:kk], 0)) - np.sqrt(np.maximum(theta_prev[:kk], 0)))
-                if np.all(change <= value_tol * np.sqrt(np.maximum(evals[:kk], 1e-300))):
-                    converged = True
-                    break
-            theta_prev = evals
-            if res.max() <= tol:
-                converged = True
+            res = np.linalg.norm(zw[:, :k] - vecs[:, :k] * evals[:k], axis=0)
+            residuals.append(float(res.max() / evals[0]))
+            reachable = 50 * rounding * scale / math.sqrt(evals[0])
+            if np.all(res <= np.maximum((value_tol or tol) * evals[:k], reachable * evals[0])):
                 break
             q, _ = np.linalg.qr(zw)
-        if not converged:
-            warnings.warn(f"subspace iteration stopped after {it} passes; residual {residuals[-1]:.3g}")
-        s = np.sqrt(np.maximum(theta[:k], 0.0))
-        keep = s > (s[0] * 1e-7 if s.size and s[0] > 0 else math.inf)
-        comps = sign_fixed(vecs[:, :k][:, keep])
-        total = _total_variance(data, mu, m) if center else None
-        return Decomposition(n, m, s[keep], comps, mu, total, it, converged, residuals)
+        else:
+            raise RuntimeError(f"no convergence after {max_iter} passes; the residual is {residuals[-1]:.3g}")
+        comps = vecs[:, :k]
+        if value_tol is None:  # lengths of the products are exact where roots of small eigenvalues are not
+            s = np.sqrt(gram_product(data, comps, n, mu)[1])
+        else:
+            s = np.sqrt(evals[:k])
+        s = np.where(s > zero, s, 0.0)
+        order = [j for j in np.argsort(-s, kind="stable") if keep_zero or s[j] > 0]
+        return Decomposition(n, m, s[order], sign_fixed(comps[:, order]), mu, total, it, True, residuals)
     finally:
         data.unpersist()

@@ -48,10 +48,15 @@ def fit_uncentred(spark: SparkSession, data_dir: str, **kw) -> tuple[Decompositi
     return truncated_svd(usable_rows(valid), k=K, **kw), valid
 
 
-def fit_centred(spark: SparkSession, data_dir: str, min_rows: int = 2) -> tuple[Decomposition, DataFrame]:
-    """The rank-two SVD of the mean-centred usable rows (PCA), and the valid rows."""
+def fit_centred(spark: SparkSession, data_dir: str, **kw) -> tuple[Decomposition, DataFrame]:
+    """The rank-two SVD of the mean-centred usable rows, and the valid rows."""
     valid = valid_rows(_cells(spark, data_dir))
-    return truncated_svd(usable_rows(valid), k=K, center=True, min_rows=min_rows), valid
+    return truncated_svd(usable_rows(valid), k=K, center=True, **kw), valid
+
+
+def fit_principal(spark: SparkSession, data_dir: str) -> tuple[Decomposition, DataFrame]:
+    """The two principal components, also those without variance, and the valid rows."""
+    return fit_centred(spark, data_dir, min_rows=2, keep_zero=True)
 
 
 def _pair(u: DataFrame, a: str, b: str) -> DataFrame:
@@ -67,19 +72,19 @@ def _svd_table(model: Decomposition, spark: SparkSession) -> DataFrame:
 def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loadings of the two leading covariance eigenvectors and each
     component's share of the total variance."""
-    model, _ = fit_centred(spark, data_dir)
+    model, _ = fit_principal(spark, data_dir)
     return model.pca_table(spark)
 
 
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw (uncentred) rows projected on the two principal components."""
-    model, valid = fit_centred(spark, data_dir)
+    model, valid = fit_principal(spark, data_dir)
     return _pair(model.project(valid, scale=False, centre=False), "pc1", "pc2")
 
 
 def pca_scores_centred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook principal component scores: rows minus the means, projected."""
-    model, valid = fit_centred(spark, data_dir)
+    model, valid = fit_principal(spark, data_dir)
     return _pair(model.project(valid, scale=False, centre=True), "pc1", "pc2")
 
 
@@ -90,9 +95,9 @@ def svd_uncentred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_singular_values(spark: SparkSession, data_dir: str, rel: float = 1e-3) -> DataFrame:
-    """The two largest singular values, iterating only until they settle to
-    ``rel`` (well inside one percent) instead of converging the vectors."""
-    model, _ = fit_uncentred(spark, data_dir, value_tol=rel, tol=rel * rel)
+    """The two largest singular values, iterating only until their residuals
+    bound the error by ``rel`` (well inside one percent)."""
+    model, _ = fit_uncentred(spark, data_dir, value_tol=rel)
     rows = [(j, float(s)) for j, s in enumerate(model.singular_values)]
     return spark.createDataFrame(rows, "component int, singular_value double")
 
@@ -105,14 +110,14 @@ def left_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def left_vectors_centred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row coordinates on the left singular vectors of the centred matrix."""
-    model, valid = fit_centred(spark, data_dir, min_rows=1)
+    model, valid = fit_centred(spark, data_dir)
     return _pair(model.project(valid, scale=True, centre=True), "u1", "u2")
 
 
 def centred_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-two SVD of the centred matrix, centred algebraically so the
     dense matrix never exists."""
-    model, _ = fit_centred(spark, data_dir, min_rows=1)
+    model, _ = fit_centred(spark, data_dir)
     return _svd_table(model, spark)
 
 
@@ -206,7 +211,7 @@ def small_matrix_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = read_matrix(spark, f"{base}/matrix")
     write_matrix(filter_min_measurements(rows, 4), f"{base}/kept")
     matrix_profile(rows).write.parquet(f"{base}/profile")
-    model = truncated_svd(rows.filter(~has_nan("quant")), k=K, center=True, min_rows=2)
+    model = truncated_svd(rows.filter(~has_nan("quant")), k=K, center=True, min_rows=2, keep_zero=True)
     facts = rows.select(
         "id", "idx", "quant",
         measurement_count("idx").alias("measurements"),

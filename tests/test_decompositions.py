@@ -97,6 +97,57 @@ def test_all_zero_matrix_gives_empty_model(spark):
     assert model.k == 0
 
 
+def matrix(spark, a):
+    """Rows of a dense array, every value stored."""
+    rows = [(str(i), list(range(a.shape[1])), r.tolist()) for i, r in enumerate(a)]
+    return with_width(spark.createDataFrame(rows, "id string, idx array<int>, quant array<double>"), a.shape[1])
+
+
+@pytest.mark.parametrize("rows", [1, 7])
+def test_equal_rows_have_no_centred_components(spark, rows):
+    a = np.tile(np.arange(12) * 1000.1, (rows, 1))
+    assert truncated_svd(matrix(spark, a), center=True).k == 0
+    kept = truncated_svd(matrix(spark, a), center=True, keep_zero=True)
+    assert kept.k == 2 and not kept.singular_values.any()
+
+
+def test_two_rows_have_two_principal_components(spark):
+    a = np.random.default_rng(0).normal(size=(2, 12))
+    model = truncated_svd(matrix(spark, a), center=True, keep_zero=True)
+    np.testing.assert_allclose(model.singular_values, [np.linalg.svd(a - a.mean(0))[1][0], 0], atol=1e-12)
+    np.testing.assert_allclose(model.components.T @ model.components, np.eye(2), atol=1e-12)
+    assert model.pca_table(spark).count() == 24
+
+
+def test_means_far_above_the_spread_cost_no_precision(spark):
+    rng = np.random.default_rng(1)
+    spread = rng.normal(size=(60, 3)) @ np.diag([9, 5, 1]) @ np.linalg.qr(rng.normal(size=(20, 3)))[0].T
+    a = 1e5 + spread
+    model = truncated_svd(matrix(spark, a), center=True)
+    s, v, _ = _expected(a, 2, True)
+    np.testing.assert_allclose(model.singular_values, s, rtol=1e-8)
+    np.testing.assert_allclose(model.components, v, atol=1e-7)
+    assert model.iterations <= 6
+
+
+def test_small_singular_values_stay(spark):
+    a = np.diag([1e4, 1.0, 1e-3]) @ np.linalg.qr(np.random.default_rng(2).normal(size=(14, 3)))[0].T
+    np.testing.assert_allclose(truncated_svd(matrix(spark, a)).singular_values, [1e4, 1], rtol=1e-6)
+
+
+def test_estimates_hold_on_a_slow_decay(spark):
+    rng = np.random.default_rng(3)
+    s = 0.995 ** np.arange(150)
+    a = np.linalg.qr(rng.normal(size=(160, 150)))[0] * s @ np.linalg.qr(rng.normal(size=(150, 150)))[0].T
+    model = truncated_svd(matrix(spark, a), value_tol=1e-3)
+    np.testing.assert_allclose(model.singular_values, s[:2], rtol=0.01)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="no convergence"):
+        truncated_svd(matrix(spark, np.random.default_rng(4).normal(size=(50, 40))), max_iter=2)
+
+
 # Jobs over the stored tables.
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

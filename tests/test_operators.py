@@ -11,9 +11,7 @@ import pytest
 from cellframe import with_width
 from cellframe.operators.convert import transpose, transpose_blocks
 from cellframe.operators.linalg import (
-    ENTRIES_PER_TASK,
     MAX_BROADCAST_BYTES,
-    _pass_partitions,
     check_broadcast_size,
 )
 from cellframe.sources.compressed import from_compressed, overlapping_cells, source_faults
@@ -87,13 +85,6 @@ def test_transpose_blocks_concatenate_to_transpose(spark):
     assert sum(r.n_cells for r in blocks) == sum(len(r[1]) for r in rows)
 
 
-def test_pass_partitions():
-    assert _pass_partitions(1, 1_000_000, 8) == 8
-    assert _pass_partitions(1, 500, 8) == 1
-    assert _pass_partitions(100_000, 100 * ENTRIES_PER_TASK, 2000) == 2000
-    assert _pass_partitions(100_000, 10_000 * ENTRIES_PER_TASK, 2000) == 10_000
-
-
 def test_broadcast_size_is_checked():
     check_broadcast_size(np.zeros((28_000, 12)))
     with pytest.raises(ValueError):
