@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,11 +99,6 @@ def from_vectors(df: DataFrame, column: str = "features") -> DataFrame:
                      raw["values"].cast("array<double>").alias("quant"), *rest)
 
 
-def dense_vectors_to_arrays(df: DataFrame, column: str = "features") -> DataFrame:
-    """Dense ``array<double>`` of any vector column (MLlib's own converter)."""
-    return df.withColumn(column, vector_to_array(F.col(column)))
-
-
 def _dense_kernel(n: int, max_values: int, shift_ref=None):
     def run(batches):
         shift = None

@@ -21,26 +21,16 @@ def violation_rows(m: DataFrame, n_features: int | None = None) -> DataFrame:
     return m.select("id", F.explode(violations(n)).alias("violation"))
 
 
-def split_valid(m: DataFrame, n_features: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """(clean rows unchanged, invalid rows with ``reasons``).
-
-    Every input row lands in exactly one of the two.
-    """
-    tagged = with_reasons(m, n_features)
-    clean = tagged.filter(F.size("reasons") == 0).drop("reasons")
-    bad = tagged.filter(F.size("reasons") > 0)
-    return clean, bad
-
-
 def repeated_ids(m: DataFrame) -> DataFrame:
     """Ids stored in two or more rows, with the number of distinct contents.
 
     Contents compare element by element with nulls equal to nulls and NaN
-    equal to NaN.  The distinct count is planned as two aggregations, keyed
-    by (id, content) and then by id, so one very frequent id is spread over
-    many tasks and identical copies collapse map-side.
+    equal to NaN.  Ids are counted first, so only the rows of repeated ones
+    take part in the comparison.  Its distinct count is planned as two
+    aggregations, keyed by (id, content) and then by id, so one very frequent
+    id is spread over many tasks and identical copies collapse map-side.
     """
-    return (m.groupBy("id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.countDistinct(F.struct("idx", "quant")).alias("n_versions"))
-            .filter(F.col("n_rows") >= 2))
+    counts = m.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= 2)
+    same = F.col("m.id").eqNullSafe(F.col("c.id"))
+    rows = m.alias("m").join(counts.alias("c"), same).select("m.id", "m.idx", "m.quant", "c.n_rows")
+    return rows.groupBy("id").agg(F.first("n_rows").alias("n_rows"), F.countDistinct(F.struct("idx", "quant")).alias("n_versions"))

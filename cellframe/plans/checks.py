@@ -9,7 +9,6 @@ from cellframe.operators import validate
 from cellframe.plans import tables
 from cellframe.session import run_folder
 from cellframe.sources.matrix_io import read_matrix, write_features, write_matrix
-from cellframe.schema import width_of
 
 
 def validate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,18 +21,16 @@ def quarantine_invalid_cells(spark: SparkSession, data_dir: str,
     """Write valid rows as the clean matrix and invalid rows with reasons as
     the quarantine; return the quarantine as read back.
 
-    The rules are evaluated once into a written table, and both outputs are
-    filtered from it, so every row lands in exactly one of them.
+    One write puts every row into ``outcome=clean`` or ``outcome=quarantine``
+    below the output folder.
     """
     base = out_dir or run_folder(spark, "quarantine_invalid_cells")
-    m = tables.cells(spark, data_dir)
-    n = width_of(m)
-    tagged_path = f"{base}/tagged"
-    validate.with_reasons(m).write.parquet(tagged_path)
-    tagged = spark.read.parquet(tagged_path)
-    write_matrix(tagged.filter(F.size("reasons") == 0).drop("reasons"), f"{base}/clean", n_features=n)
-    tagged.filter(F.size("reasons") > 0).write.parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine").select("id", "idx", "quant", "reasons")
+    tagged = validate.with_reasons(tables.cells(spark, data_dir))
+    outcome = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
+    tagged = tagged.select("id", "idx", "quant", "reasons", outcome.alias("outcome"))
+    tagged.write.partitionBy("outcome").parquet(base)
+    written = spark.read.schema(tagged.schema).parquet(base)
+    return written.filter(F.col("outcome") == "quarantine").drop("outcome")
 
 
 def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:

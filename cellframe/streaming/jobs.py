@@ -17,7 +17,7 @@ from cellframe.sources.maps import from_maps, map_rejects
 from cellframe.sources.matrix_io import read_matrix
 from cellframe.streaming.inputs import parquet_stream
 from cellframe.streaming.sinks import drain, latest_snapshot, snapshot_writer
-from cellframe.streaming.source_state import stream_assemble
+from cellframe.streaming.source_state import assembled_cells, settle_cells, stream_assemble
 
 FILES_PER_BATCH = 1
 
@@ -51,13 +51,16 @@ def stream_maps_to_matrix(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_validate_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           continuous: bool = False, files_per_batch: int = FILES_PER_BATCH):
     """Rule violations of streamed rows, one row per (row, rule); valid rows
-    are appended to the clean matrix."""
+    are appended to the clean matrix, invalid ones as they are, with their
+    reasons, to the quarantine."""
     base = out_dir or run_folder(spark, "stream_validate_cells")
     n = tables.width(spark, data_dir)
     src = _stream(spark, MATRIX_SCHEMA, tables.table_path(data_dir, "cells"), files_per_batch)
     bad = src.select("id", F.explode(violations(n)).alias("violation"))
     clean = src.filter(valid_row(n))
+    invalid = src.withColumn("reasons", violations(n)).filter(F.size("reasons") > 0)
     queries = [
+        _append(invalid, f"{base}/quarantine", f"{base}/_checkpoints/quarantine"),
         _append(bad, f"{base}/violations", f"{base}/_checkpoints/violations"),
         _append(with_width(clean, n), f"{base}/clean", f"{base}/_checkpoints/clean"),
     ]
@@ -131,17 +134,21 @@ def stream_feature_means(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_ingest_source(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         continuous: bool = False, files_per_batch: int = FILES_PER_BATCH):
+                         continuous: bool = False, files_per_batch: int = FILES_PER_BATCH,
+                         complete: bool = True):
     """Source pointers and entries streamed in any order; each cell is
-    appended to the matrix once all of its entries have arrived."""
+    appended to the matrix once all of its entries have arrived.
+
+    ``complete`` says that no more input will come after this run, so that
+    cells with absent positions can be finished too.
+    """
     base = out_dir or run_folder(spark, "stream_ingest_source")
     n = tables.width(spark, data_dir)
-    started = stream_assemble(
-        spark,
-        tables.table_path(data_dir, "source_cells"),
-        tables.table_path(data_dir, "source_entries"),
-        n, base, files_per_batch, continuous)
+    paths = [tables.table_path(data_dir, t) for t in ("source_cells", "source_entries")]
+    started = stream_assemble(spark, *paths, n, base, files_per_batch, continuous)
     if continuous:
         return started
-    stored = spark.read.parquet(f"{base}/cells").filter(F.col("outcome") == "stored")
+    if complete:
+        settle_cells(spark, *paths, n, base)
+    stored = assembled_cells(spark, base).filter(F.col("outcome") == "stored")
     return with_width(stored.select("id", "idx", "quant"), n)

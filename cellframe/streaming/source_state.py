@@ -19,22 +19,33 @@ Assembly runs as two streaming queries, each with one stateful operator:
 Pointers with ``stop < start`` are written to a quarantine of their own.
 All three queries write to Parquet file sinks with checkpoints, so a
 restart resumes without losing or repeating pieces or cells.
+
+Some cells never become complete this way: those with positions that no entry
+has, and those that share entries with a cell that claimed them.  Only the end
+of the input tells that nothing is missing.  ``settle_cells`` then assembles
+these few from the source folders, as the batch ingest does.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cellframe.schema import SOURCE_CELLS_SCHEMA, SOURCE_ENTRIES_SCHEMA, with_width
+from cellframe.sources import compressed
 from cellframe.streaming.inputs import parquet_stream
 from cellframe.streaming.sinks import drain
 
 BLOCK_SIZE = 1 << 16
+# A cell with more positions can't have distinct features; it waits for the end of the input.
+LONGEST_RANGE = 1 << 24
 
 _L, _I, _S = T.LongType(), T.IntegerType(), T.StringType()
 
@@ -88,7 +99,7 @@ def _pieces_of_block(block_size: int):
         if state.exists:
             s = state.get
             e_pos, e_feat, e_val = _arr(s[0], np.int64), _arr(s[1], np.int32), _arr(s[2], np.int32)
-            pointers = {int(c): (b, int(a), int(z)) for c, b, a, z in zip(s[3], s[4], s[5], s[6])}
+            pointers = {int(c): (b, int(a), int(z)) for c, b, a, z in zip(s[3], s[4], s[5], s[6], strict=True)}
             d_col, d_start, d_stop = _arr(s[7], np.int64), _arr(s[8], np.int64), _arr(s[9], np.int64)
         else:
             e_pos, e_feat, e_val = (np.zeros(0, np.int64), np.zeros(0, np.int32),
@@ -157,8 +168,7 @@ def _cells_of_pieces(n_features: int):
                     pass
                 return
             barcode, n_blocks = s[1], int(s[2])
-            blocks, pos = list(s[3]), list(s[4])
-            feats, vals = list(s[5]), list(s[6])
+            blocks, pos, feats, vals = list(s[3]), [s[4]], [s[5]], [s[6]]
         else:
             barcode, n_blocks, blocks, pos, feats, vals = None, 0, [], [], [], []
         for pdf in batches:
@@ -167,16 +177,16 @@ def _cells_of_pieces(n_features: int):
                     continue
                 barcode, n_blocks = r.barcode, int(r.n_blocks)
                 blocks.append(int(r.block))
-                pos.extend(int(x) for x in r.pos)
-                feats.extend(int(x) for x in r.features)
-                vals.extend(int(x) for x in r.values)
+                pos.append(r.pos)
+                feats.append(r.features)
+                vals.append(r.values)
+        pos, feats, vals = (np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in (pos, feats, vals))
         if len(blocks) < n_blocks:
-            state.update((False, barcode, n_blocks, blocks, pos, feats, vals))
+            state.update((False, barcode, n_blocks, blocks, pos.tolist(), feats.tolist(), vals.tolist()))
             return
         state.update((True, barcode, n_blocks, [], [], [], []))
-        order = np.argsort(np.asarray(pos, dtype=np.int64), kind="stable")
-        f = np.asarray(feats, dtype=np.int64)[order]
-        v = np.asarray(vals, dtype=np.float64)[order]
+        order = np.argsort(pos, kind="stable")
+        f, v = feats[order], vals[order].astype(np.float64)
         reason = None
         if np.unique(f).size < f.size:
             reason = "repeated_feature"
@@ -202,7 +212,7 @@ def _arrivals(pointers: DataFrame, entries: DataFrame, block_size: int) -> DataF
     none = {name: F.lit(None).cast(dtype) for name, dtype in
             (("col", "long"), ("barcode", "string"), ("start", "long"), ("stop", "long"),
              ("pos", "long"), ("feature", "int"), ("value", "int"))}
-    p = (pointers.filter(F.col("stop") >= F.col("start"))
+    p = (pointers.filter((F.col("stop") >= F.col("start")) & (F.col("stop") - F.col("start") <= LONGEST_RANGE))
          .select("library", F.explode(blocks).alias("block"), F.lit(True).alias("is_pointer"),
                  "col", "barcode", "start", "stop", none["pos"].alias("pos"),
                  none["feature"].alias("feature"), none["value"].alias("value")))
@@ -250,3 +260,50 @@ def stream_assemble(spark: SparkSession, pointers_path: str, entries_path: str,
                                      "append", GroupStateTimeout.NoTimeout))
     second = drain([sink(with_width(cells, int(n_features)), "cells", "outcome")], continuous)
     return first + second
+
+
+def _finished(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A table that may not have been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def _settled(spark: SparkSession, base: str) -> DataFrame:
+    """Cells of the committed settlements."""
+    paths = [r.path for r in _finished(spark, f"{base}/settlements", "path string").collect()]
+    return spark.read.schema(CELL_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CELL_SCHEMA)
+
+
+def settle_cells(spark: SparkSession, pointers_path: str, entries_path: str, n_features: int, base: str) -> None:
+    """Assemble the cells that are still open once the whole input is there.
+
+    Of the entries, only the blocks that open cells touch are joined.  Each
+    settlement goes to a folder of its own and counts once
+    ``base/settlements`` lists it.
+    """
+    pointers = compressed.usable_pointers(compressed.distinct_pointers(spark.read.schema(SOURCE_CELLS_SCHEMA).parquet(pointers_path)))
+    entries = spark.read.schema(SOURCE_ENTRIES_SCHEMA).parquet(entries_path)
+    done = _finished(spark, f"{base}/cells", CELL_SCHEMA).select("library", "col").union(_settled(spark, base).select("library", "col"))
+    still = pointers.join(done, ["library", "col"], "left_anti")
+    path = f"{base}/settled/{uuid.uuid4().hex}"
+    still.write.parquet(f"{path}/pointers")
+    still = spark.read.schema(SOURCE_CELLS_SCHEMA).parquet(f"{path}/pointers")
+    if still.isEmpty():
+        return
+    block = F.floor(F.col("pos") / F.lit(compressed.BLOCK_SIZE)).cast("long")
+    present = entries.select("library", block.alias("block"))
+    touched = compressed.pointer_blocks(still, present).select("library", "block").distinct()
+    near = entries.withColumn("block", block).join(touched, ["library", "block"], "left_semi").select(*entries.columns)
+    compressed.assemble(still, near, n_features).write.partitionBy("outcome").parquet(f"{path}/cells")
+    spark.createDataFrame([(f"{path}/cells",)], "path string").coalesce(1).write.mode("append").parquet(f"{base}/settlements")
+
+
+def assembled_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell finished so far, once: from the streams and from settlements."""
+    settled = _settled(spark, base)
+    streamed = _finished(spark, f"{base}/cells", CELL_SCHEMA)
+    return streamed.join(settled.select("library", "col"), ["library", "col"], "left_anti").select(*settled.columns).union(settled)

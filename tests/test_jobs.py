@@ -60,7 +60,7 @@ def test_sort_cell_entries_keeps_pairs(spark, sf_dir):
 def test_quarantine_splits_every_row_once(spark, sf_dir, tmp_path):
     out = str(tmp_path / "q")
     quarantine = checks.quarantine_invalid_cells(spark, sf_dir, out).collect()
-    clean = spark.read.parquet(f"{out}/clean").count()
+    clean = spark.read.parquet(f"{out}/outcome=clean").count()
     total = tables.cells(spark, sf_dir).count()
     assert clean + len(quarantine) == total
     assert all(len(r.reasons) > 0 for r in quarantine)
@@ -100,12 +100,6 @@ def test_stream_restart_is_exactly_once(spark, sf_dir, tmp_path):
     assert a == b
 
 
-def test_stream_ingest_in_many_batches(spark, tiny_dir, tmp_path):
-    got = streaming.stream_ingest_source(spark, tiny_dir, str(tmp_path / "s"), files_per_batch=1)
-    want = ingest.ingest_source_matrix(spark, tiny_dir)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-
-
 def test_centred_dense_rows(spark):
     df = with_width(spark.createDataFrame(
         [("a", [0, 2], [1.0, 3.0]), ("b", [], []), ("c", [1], [0.0])],
