@@ -1,30 +1,52 @@
-"""The container reader against a small container written in the test;
-skipped where h5py is not installed."""
+"""The container reader against a small container written in the test, as a
+folder of arrays and, where h5py is installed, as an HDF5 file."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
 
-from cellframe.sources.hdf5 import read_container, read_container_features
+from cellframe.plans.ingest import ingest_containers
+from cellframe.sources.hdf5 import open_array_folder, open_hdf5, read_containers
 
+# Made-up container: 6 cells over 5 genes; one is empty, one has a stored zero,
+# one lists a gene twice and one a gene that doesn't exist.
+CONTAINER = {
+    "indptr": np.array([0, 2, 2, 5, 6, 8, 9]),
+    "indices": np.array([3, 1, 0, 4, 2, 1, 2, 2, 5]),
+    "data": np.array([5, 2, 1, 0, 7, 3, 1, 1, 1]),
+    "barcodes": np.array([b"AAAC-1", b"AAAG-1", b"CCCA-2", b"GGGT-2", b"TTTT-1", b"TTTG-1"]),
+    "shape": np.array([5, 6]),
+    "genes": np.array([b"G0", b"G1", b"G2", b"G3", b"G4"]),
+    "gene_names": np.array([b"a", b"b", b"c", b"d", b"e"]),
+}
+ROWS = {"AAAC1": ([1, 3], [2.0, 5.0]), "AAAG1": ([], []), "CCCA2": ([0, 2, 4], [1.0, 7.0, 0.0]), "GGGT2": ([1], [3.0])}
 
-@pytest.mark.parametrize("shards", [1, 3, 7])
-def test_container_rows_do_not_depend_on_shards(spark, tmp_path, shards):
+
+def container(kind: str, path):
+    if kind == "arrays":
+        path.mkdir()
+        for name, values in CONTAINER.items():
+            np.save(path / f"{name}.npy", values)
+        return str(path), open_array_folder
     h5py = pytest.importorskip("h5py")
-    path = str(tmp_path / f"run{shards}.h5")
-    # Made-up container: 4 cells over 5 genes, one cell empty, one stored zero.
     with h5py.File(path, "w") as f:
-        g = f.create_group("mm10")
-        g["indptr"] = np.array([0, 2, 2, 5, 6])
-        g["indices"] = np.array([3, 1, 0, 4, 2, 1])
-        g["data"] = np.array([5, 2, 1, 0, 7, 3])
-        g["barcodes"] = np.array([b"AAAC-1", b"AAAG-1", b"CCCA-2", b"GGGT-2"])
-        g["shape"] = np.array([5, 4])
-        g["genes"] = np.array([b"G0", b"G1", b"G2", b"G3", b"G4"])
-        g["gene_names"] = np.array([b"a", b"b", b"c", b"d", b"e"])
-    rows = {r.id: (list(r.idx), list(r.quant)) for r in read_container(spark, path, shards=shards).collect()}
-    assert rows == {"AAAC1": ([1, 3], [2.0, 5.0]), "AAAG1": ([], []),
-                    "CCCA2": ([0, 2, 4], [1.0, 7.0, 0.0]), "GGGT2": ([1], [3.0])}
-    feats = sorted(tuple(r) for r in read_container_features(spark, path, shards=2).collect())
-    assert feats[0] == (0, "G0", "a") and len(feats) == 5
+        for name, values in CONTAINER.items():
+            f[f"mm10/{name}"] = values
+    return str(path), open_hdf5
+
+
+@pytest.mark.parametrize("shards", [1, 3, 320])
+@pytest.mark.parametrize("kind", ["arrays", "hdf5"])
+def test_container_rows_do_not_depend_on_shards(spark, tmp_path, kind, shards):
+    path, opener = container(kind, tmp_path / "run")
+    rows = read_containers(spark, [path, path], opener, shards).collect()
+    assert sorted((r.id, (list(r.idx), list(r.quant))) for r in rows) == sorted([*ROWS.items()] * 2)
+
+
+def test_containers_are_ingested_with_their_genes(spark, tmp_path):
+    path, opener = container("arrays", tmp_path / "run")
+    matrix = ingest_containers(spark, [path], f"{tmp_path}/out", opener)
+    assert matrix.count() == 4 and matrix.schema["idx"].metadata["n_features"] == 5
+    genes = spark.read.parquet(f"{tmp_path}/out/genes").select("feature", "gene_id", "gene_name")
+    assert sorted(map(tuple, genes.collect()))[0] == (0, "G0", "a") and genes.count() == 5
