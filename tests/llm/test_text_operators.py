@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +24,7 @@ from cellframe.llm import (
     packing,
     quality,
     repeated_passages,
+    text_arrays,
     token_counts,
     token_files,
     top_k,
@@ -191,6 +193,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()} == set(parent)
 
 
+def test_near_duplicates_reach_along_a_chain(spark):
+    """Texts cut from one long text at small steps are similar to their neighbours only."""
+    texts = [" ".join(words[i : i + 200]) for words in (prose(7, 1400), prose(8, 1000)) for i in range(0, len(words) - 199, 10)]
+    docs = frame(spark, texts)
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {i: 0 if i < 121 else 121 for i in range(len(texts))}
+
+
+def test_similar_texts_match_comparing_pairs():
+    rng = random.Random(3)
+    base = prose(9, 60)
+    texts = ["", *(" ".join(w if rng.random() > 0.02 * k else "other" for w in base) for k in range(4) for _ in range(5)), "one two"]
+    common = near_duplicates.Common(np.zeros(0, np.uint64), np.zeros(0))
+    shingles = near_duplicates.weighted_shingles(text_arrays.words_of(*text_arrays.text_column(pa.array(texts))), common)
+    found = {(i, int(j)) for i, others in near_duplicates.similar_texts(shingles, shingles) for j in others}
+    pairs = list(itertools.product(range(len(texts)), repeat=2))
+    similar = near_duplicates.similarities(*(pa.array([texts[p[k]] for p in pairs]) for k in (0, 1)), common) >= near_duplicates.SIMILARITY
+    assert found == {p for p, s in zip(pairs, similar, strict=True) if s}
+    assert 30 < len(found) < 400
+
+
 def test_weighted_samples_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(0)
     same, a, b = (rng.integers(0, 1 << 62, n).astype(np.uint64) for n in (600, 200, 200))
