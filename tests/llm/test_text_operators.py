@@ -255,6 +255,19 @@ def test_repeated_passages_are_found_whole(spark):
     assert {(r.doc_id, r.start, r.stop) for r in found} == {(0, 90, 160), (1, 0, 70), (2, 33, 103), (5, 0, 80), (6, 20, 100), (7, 0, 51), (8, 0, 51)}
 
 
+@pytest.mark.parametrize("step", [5, 6, 7, 10, 18])
+@pytest.mark.parametrize("change", ["changed", "missing", "added"])
+def test_repeated_passages_with_changes_throughout(spark, step, change):
+    passage = prose(220, 100)
+    put = {"changed": lambda i, w: [f"new{i}"], "missing": lambda i, w: [], "added": lambda i, w: [w, f"new{i}"]}[change]
+    other = [x for i, w in enumerate(passage) for x in (put(i, w) if i % step == step - 1 else [w])]
+    texts = [prose(221, 80) + passage + prose(222, 30), prose(223, 45) + other + prose(224, 70)]
+    found = {r.doc_id: (r.start, r.stop) for r in repeated_passages.repeated_passages(frame(spark, [" ".join(t) for t in texts])).collect()}
+    assert found.keys() == {0, 1}
+    for (start, stop), begin, length in ((found[0], 80, 100), (found[1], 45, len(other))):
+        assert begin <= start < begin + 4 and begin + length - 4 <= stop <= begin + length
+
+
 def test_chains_are_the_best_in_order():
     rng = random.Random(5)
     for _ in range(60):
