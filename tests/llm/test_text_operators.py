@@ -268,6 +268,14 @@ def test_repeated_passages_with_changes_throughout(spark, step, change):
         assert begin <= start < begin + 4 and begin + length - 4 <= stop <= begin + length
 
 
+def test_every_copy_of_a_passage_within_a_document_is_found(spark):
+    passage = prose(230, 60)
+    texts = [passage + prose(231, 70) + passage, prose(232, 20) + passage]
+    for other in range(1, 7):
+        found = repeated_passages.repeated_passages(frame(spark, [" ".join(t) for t in texts], [0, other])).collect()
+        assert {(r.doc_id, r.start, r.stop) for r in found} == {(0, 0, 60), (0, 130, 190), (other, 20, 80)}
+
+
 def test_chains_are_the_best_in_order():
     rng = random.Random(5)
     for _ in range(60):
