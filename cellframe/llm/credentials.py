@@ -41,7 +41,7 @@ PARTS = {
     "access": Part("identifier", r"AKIA[A-Z0-9]{16,}", strong=True),
     "hex": Part("secret", r"[0-9a-f]{24,}", strong=True),
     "user": Part("identifier", r"""(?i:user(?:_?name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.@=-]{3,}"""),
-    "mixed": Part("secret", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{20,200}(?![A-Za-z0-9+/_=-])"),
+    "mixed": Part("secret", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{20,}+"),
     "endpoint": Part("endpoint", r"""(?:https?|wss?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]{3,}"""),
 }
 

@@ -314,6 +314,11 @@ def test_weak_parts_need_complements_within_the_scope(spark):
     assert found == {0: [], 1: ["mixed", "user"], 2: [], 3: ["mixed"], 4: ["endpoint", "mixed", "user"], 5: []}
 
 
+def test_long_secrets_are_blanked_out_whole(spark):
+    texts = [f"{KEY} {MIXED * n} end" for n in (10, 11, 15, 5000)]
+    assert {r.text for r in credentials.redact_credentials(frame(spark, texts)).collect()} == {"[credential] [credential] end"}
+
+
 def test_redaction_keeps_the_rest_of_the_text(spark):
     docs = frame(spark, [f"é user: someone {MIXED} end", "clean", None, f"token = '{'0af1' * 6}' rest", f"see {MIXED}"], [1, 1, 2, 2, 3])
     clean = credentials.redact_credentials(docs)
