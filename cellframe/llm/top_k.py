@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cellframe.llm.tables import table
 
-DEPTHS = (0.1, 0.3)  # read so far, as a share of each list
+DEPTHS = (0.1, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95, 1.0)  # read so far, as a share of each list
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
 QUERIES_AT_ONCE = 256
@@ -46,29 +46,39 @@ def bounds(queries: np.ndarray, vectors: np.ndarray, lists: np.ndarray, depth: i
     return lower, upper
 
 
-def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Ids and scores of each query's ``k`` best vectors other than itself; of equal ones, the smaller ids.
+def able_vectors(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[np.ndarray]:
+    """Places of the vectors that can be among each query's ``k`` best.
 
-    ``ids`` ascend.
+    The lists are read on for a query until few are left; once they are read
+    to the end, only the best and their equals are.
     """
+    chosen: list[np.ndarray] = [np.arange(len(ids))] * len(queries)
+    if len(ids) <= k + 1:
+        return chosen
     lists = np.sort(vectors, axis=0)
     waiting = np.arange(len(queries))
-    chosen: list[np.ndarray] = [np.arange(len(ids))] * len(queries)
-    for depth in (max(1, int(len(ids) * share)) for share in DEPTHS):
-        if len(ids) <= k + 1 or not len(waiting):
+    for share in DEPTHS:
+        if not len(waiting):
             break
-        lower, upper = bounds(queries[waiting], vectors, lists, depth)
+        lower, upper = bounds(queries[waiting], vectors, lists, max(1, int(len(ids) * share)))
         lower[query_ids[waiting, None] == ids] = -np.inf
         least = np.partition(lower, -k, axis=1)[:, -k]
         able = upper >= least[:, None]
-        few = able.sum(axis=1) <= max(4 * k, len(ids) // 20)
+        few = (able.sum(axis=1) <= max(4 * k, len(ids) // 20)) | (share == DEPTHS[-1])
         for row in np.flatnonzero(few).tolist():
             chosen[waiting[row]] = np.flatnonzero(able[row])
         waiting = waiting[~few]
-    whole = dict(zip(waiting.tolist(), queries[waiting] @ vectors.T, strict=True))
+    return chosen
+
+
+def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Ids and scores of each query's ``k`` best vectors other than itself; of equal ones, the smaller ids.
+
+    ``ids`` ascend.
+    """
     found, scores = [], []
-    for row, at in enumerate(chosen):
-        score = whole[row] if row in whole else vectors[at] @ queries[row]
+    for row, at in enumerate(able_vectors(query_ids, queries, ids, vectors, k)):
+        score = vectors[at] @ queries[row]
         other = ids[at] != query_ids[row]
         at, score = at[other], score[other]
         if len(at) > k:

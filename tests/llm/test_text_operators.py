@@ -341,6 +341,17 @@ def test_top_k_matches_brute_force(spark):
     assert set(map(tuple, found)) == expected and len(found) == len(expected)
 
 
+def test_lists_are_read_until_few_vectors_are_left():
+    vectors = np.floor(np.random.default_rng(4).normal(size=(2000, 64)) * 8)
+    ids = np.arange(2000)
+    able = top_k.able_vectors(ids[:50], vectors[:50], ids, vectors, 20)
+    for query, places in enumerate(able):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert len(places) <= 100
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-20])) <= set(places.tolist())
+
+
 def test_languages_of_unseen_texts(spark):
     # Made-up languages: words of different letters.
     words = {"xx": "abcdefé", "yy": "defghij", "zz": "klmnopß"}
