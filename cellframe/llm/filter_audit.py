@@ -4,7 +4,7 @@ Five filters are audited together: too few words (A), too little variety (B),
 too many capitals (C), odd symbols (D), and texts that an earlier document
 already has (E).  The first four depend on one text alone.  For the fifth, the
 documents arrive in micro-batches of files, and a stream keeps the smallest id
-of every text as state.  A document that is the first of its text so far passes
+of every text in its state.  A document that is the first of its text so far passes
 E; when a smaller id arrives later, that is retracted from the counters of its
 part and counted again as a failure.
 
@@ -36,6 +36,8 @@ REPEATED = 1 << FILTERS.index("E")
 FILES_PER_CORE = 4
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 COUNTER = "part string, failed int, good boolean, toxic boolean"
+ROW = ("text_key", "doc_id", "part", "failed", "good", "toxic", "settled", "n")
+TEXTS_PER_STATE = 16
 
 
 def failed_alone(text: Column) -> Column:
@@ -63,8 +65,7 @@ def _settle_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         settled = pc.or_(later, pc.is_null(own))
         failed = pc.if_else(later, pc.bit_wise_or(rows["failed"], pa.scalar(REPEATED, pa.int32())), rows["failed"])
         rows = rows.drop_columns(["doc_id_min", "failed"]).append_column("failed", failed).append_column("settled", settled)
-        names = ["text_key", "doc_id", "part", "failed", "good", "toxic", "settled"]
-        open_rows = rows.filter(pc.invert(settled)).group_by(names).aggregate([([], "count_all")])
+        open_rows = rows.filter(pc.invert(settled)).group_by(list(ROW[:-1])).aggregate([([], "count_all")])
         done = rows.filter(settled)
         if done.num_rows:
             counted = done.group_by(["part", "failed", "good", "toxic"]).aggregate([([], "count_all"), ("text_key", "min")])
@@ -72,55 +73,58 @@ def _settle_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             no_id = pa.scalar(0).cast(rows.schema.field("doc_id").type)  # not null, which would turn the others into floats
             counted = counted.append_column("doc_id", pa.repeat(no_id, len(counted))).append_column("settled", pa.repeat(True, len(counted)))
             open_rows = pa.concat_tables([open_rows, counted.select(open_rows.column_names)])
-        yield from open_rows.rename_columns({"count_all": "n"}).select([*names, "n"]).combine_chunks().to_batches()
+        yield from open_rows.rename_columns({"count_all": "n"}).select(list(ROW)).combine_chunks().to_batches()
 
 
-def _first_of_text(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counters when more documents of one text arrive.
+def _first_of_texts(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of the counters when more documents of a few texts arrive.
 
-    The state is the smallest id so far with what its rows count under.
+    The state has, for each text, the smallest id so far with what its rows count under.
     """
     out: list[tuple] = []
-    first, held = state.get if state.exists else (None, "[]")
-    before, held = first, json.loads(held)
+    texts = json.loads(state.get[0]) if state.exists else {}
     for frame in frames:
-        for doc_id, part, failed, good, toxic, settled, n in zip(*(frame[c].tolist() for c in ("doc_id", "part", "failed", "good", "toxic", "settled", "n")), strict=True):
+        for text, doc_id, part, failed, good, toxic, settled, n in zip(*(frame[c].tolist() for c in ROW), strict=True):
             if settled:
                 out.append((part, failed, good, toxic, n))
-            elif first is not None and doc_id > first:
+                continue
+            first, held = texts.get(text, (doc_id, []))
+            if doc_id > first:
                 out.append((part, failed | REPEATED, good, toxic, n))
-            else:
-                if first is not None and doc_id < first:  # what was first until now is a repeat
-                    for *rest, times in held:
-                        out += [(*rest, -times), (rest[0], rest[1] | REPEATED, *rest[2:], times)]
-                    held = []
-                first = doc_id
-                held.append([part, failed, good, toxic, n])
-                out.append((part, failed, good, toxic, n))
-    if first is not None and (first != before or held):
-        state.update((first, json.dumps(held)))
+                continue
+            if doc_id < first:  # what was first until now is a repeat
+                for *rest, times in held:
+                    out += [(*rest, -times), (rest[0], rest[1] | REPEATED, *rest[2:], times)]
+                held = []
+            texts[text] = (doc_id, [*held, (part, failed, good, toxic, n)])
+            out.append((part, failed, good, toxic, n))
+    state.update((json.dumps(texts, separators=(",", ":")),))
     yield pd.DataFrame(out, columns=["part", "failed", "good", "toxic", "change"])
 
 
-def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+def count_failures(docs: DataFrame, labels: DataFrame, folder: str, expected: int) -> DataFrame:
     """Documents of a stream by ``part, failed, good, toxic``, with their number ``n``.
 
     ``docs`` streams ``doc_id, text, lang``; ``labels`` has ``doc_id, quality,
     toxic``.  Every batch adds its changes to a table in ``folder``, and a batch
     that is repeated after a stop replaces its own.
+
+    Texts share their state with a few others, TEXTS_PER_STATE if ``expected``
+    documents come, as a state of its own would cost more than the work on it.
     """
     spark = docs.sparkSession
     marks = labels.groupBy("doc_id").agg(*[F.coalesce(F.max(F.col(c) == 1), F.lit(False)).alias(c) for c in ("quality", "toxic")])
     marks = saved(marks, f"{folder}/labels")  # one row an id, so that the join repeats no document
     rows = docs.select(
         "doc_id", F.coalesce("lang", F.lit("")).alias("part"), failed_alone(F.col("text")).alias("failed"),
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_key"))
+        F.left(F.sha2(F.coalesce("text", F.lit("")), 256), F.lit(32)).alias("text_key"))
     rows = rows.join(marks, "doc_id", "left").select(
         "text_key", "doc_id", "part", "failed", F.coalesce("quality", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = rows.mapInArrow(_settle_batch, f"text_key string, doc_id {kind}, {COUNTER}, settled boolean, n long")
-    changes = rows.groupBy("text_key").applyInPandasWithState(
-        _first_of_text, f"{COUNTER}, change long", f"first {kind}, held string", "update", GroupStateTimeout.NoTimeout)
+    shelf = F.pmod(F.xxhash64("text_key"), F.lit(expected // TEXTS_PER_STATE + 1))
+    changes = rows.withColumn("shelf", shelf).groupBy("shelf").applyInPandasWithState(
+        _first_of_texts, f"{COUNTER}, change long", "texts string", "update", GroupStateTimeout.NoTimeout)
 
     def add(batch: DataFrame, number: int) -> None:
         summed = batch.groupBy("part", "failed", "good", "toxic").agg(F.sum("change").alias("change"))
@@ -166,6 +170,6 @@ def audit_document_filters(spark: SparkSession, data_dir: str, files_per_batch:
     A batch takes a few files for every core by default.  Rows that share an id
     and a text are no repeats of each other, and an empty table has no parts.
     """
-    docs = parquet_stream(spark, table(spark, data_dir, "documents").schema, f"{data_dir}/documents.parquet",
-                          files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return audit_orders(count_failures(docs, table(spark, data_dir, "labels"), run_folder(spark, "filter_audit")))
+    stored = table(spark, data_dir, "documents")
+    docs = parquet_stream(spark, stored.schema, f"{data_dir}/documents.parquet", files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return audit_orders(count_failures(docs, table(spark, data_dir, "labels"), run_folder(spark, "filter_audit"), stored.count()))
