@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellframe.llm.bit_table import bit_table, may_hold
 from cellframe.llm.components import saved
 from cellframe.llm.delimited import words_between
 from cellframe.llm.tables import table
@@ -38,7 +39,6 @@ FREQUENT = 10
 COVERING = 50  # percent of a phrase's occurrences inside one longer phrase that make it redundant
 TOP = 2000
 MILLION = 1_000_000
-FILTER_BITS = 25  # the filter of frequent phrases has 2^25 bits, however many phrases there are
 
 
 class Phrases(NamedTuple):
@@ -142,7 +142,7 @@ class Shard:
             if known is not None:
                 part = min(length, longest - 1)
                 for shift in {0, length - part}:
-                    found = found.only(in_filter(known, self.keys(found.place + shift, part)))
+                    found = found.only(may_hold(known, self.keys(found.place + shift, part)))
             yield found
 
     def texts(self, found: Phrases) -> tuple[pa.Array, pa.Array]:
@@ -156,11 +156,6 @@ class Shard:
         return language, pc.binary_join_element_wise(*parts, " ")
 
 
-def in_filter(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys >> np.uint64(64 - FILTER_BITS)
-    return (known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     for batch in batches:
         for part in byte_slices(batch, "text", SHARD_BYTES):
@@ -170,11 +165,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
 
 
 def frequent_parts(docs: DataFrame, longest: int, least: int) -> np.ndarray:
-    """A bit table that holds every phrase of fewer than ``longest`` words that occurs ``least`` times.
-
-    Its size is fixed, so it may let other phrases pass, more of them the larger
-    the corpus; they are counted exactly later.
-    """
+    """A bit table that holds every phrase of fewer than ``longest`` words that occurs ``least`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
@@ -182,11 +173,7 @@ def frequent_parts(docs: DataFrame, longest: int, least: int) -> np.ndarray:
                 yield pa.record_batch([pa.array(shard.keys(found.place, found.length).view(np.int64)), pa.array(found.times)], names=["key", "n"])
 
     counts = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    rows = counts.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    known[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return known
+    return bit_table(counts, "key")
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = FREQUENT) -> DataFrame:

@@ -12,8 +12,8 @@ documents and chains of them form a component.  No link is missed:
   its documents' shingles with the documents that hold each (a token-group
   matrix).  How much of a document lies in the union bounds its overlap with
   every member, and only groups that pass are opened.
-* Every document first meets its own group and the family's first one, which
-  settles most families.  Documents that are then still outside the family's
+* Every document first meets its own group and one that several groups meet,
+  which settles most families.  Documents that are then still outside the family's
   largest component meet all of its groups.
 
 Sets that are equal are one set from the start, so copies cost nothing here.
@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe.llm.bit_table import bit_table, may_hold
 from cellframe.llm.components import connected_components, saved
 from cellframe.llm.delimited import distinct_windows, words_between
 from cellframe.llm.tables import table
@@ -37,6 +38,7 @@ from cellframe.session import run_folder
 SHINGLE_WORDS = 3
 SIMILAR = 90  # percent
 GROUP_SHINGLES = 1 << 16
+MEETING = 16  # groups that first meet the same one
 
 # A smaller set can't differ from another and still be similar enough.
 SMALLEST = SIMILAR // (100 - SIMILAR)
@@ -117,7 +119,20 @@ def families(sets: DataFrame, folder: str) -> DataFrame:
     keys = sets.select("doc_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub <> last").select("key", "hub")
     shared = saved(shared, f"{folder}/shared_keys")
-    edges = keys.join(shared, "key").filter("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+    known = bit_table(shared, "key")
+
+    def only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("keys")
+            offsets = np.asarray(lists.offsets, dtype=np.int64)
+            found = np.asarray(lists.values)[offsets[0] : offsets[-1]]
+            keep = may_hold(known, found.view(np.uint64))
+            owner = np.repeat(np.arange(len(lists)), np.diff(offsets))[keep]
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(owner)), pa.array(found[keep])], names=["doc_id", "key"])
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    met = sets.select("doc_id", "keys").mapInArrow(only_shared, f"doc_id {kind}, key long")
+    edges = met.join(shared, "key").filter("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
     return connected_components(edges).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
 
 
@@ -125,6 +140,7 @@ def groups_of(members: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """Rows ``family, block, blocks, sets``: the documents of a family in groups of about GROUP_SHINGLES shingles."""
     sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("blocks"))
     placed = members.join(sizes, "family").select("doc_id", "family", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+    placed = saved(placed.distinct(), f"{folder}/placed")
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, first = distinct_windows(words_between(*text_column(batch.column(batch.schema.get_field_index("text")))), SHINGLE_WORDS)
@@ -199,7 +215,7 @@ def links_in_families(groups: DataFrame, kind: str, folder: str) -> DataFrame:
     """Links ``a, b`` that join all documents of a family that are linked at all."""
     ours = groups.select("family", "block", "blocks", F.col("sets").alias("ours"))
     alone = groups.filter("blocks = 1").select(F.col("sets").alias("ours"), F.col("sets").alias("theirs"))
-    met = F.explode(F.array_distinct(F.array("block", F.lit(0).cast("long")))).alias("other")
+    met = F.explode(F.array_distinct(F.array("block", F.floor(F.col("block") / MEETING)))).alias("other")
     theirs = groups.filter("blocks > 1").select("family", F.col("block").alias("other"), F.col("sets").alias("theirs"))
     near = ours.filter("blocks > 1").select("family", "ours", met).join(theirs, ["family", "other"]).select("ours", "theirs")
     links = saved(links_between(alone, kind).union(links_between(near, kind)), f"{folder}/first_links")
@@ -208,14 +224,15 @@ def links_in_families(groups: DataFrame, kind: str, folder: str) -> DataFrame:
     large = groups.filter("blocks > 1").select("family", F.explode("sets").alias("set")).select("family", "set", F.col("set.doc_id").alias("doc_id"))
     parts = connected_components(links).withColumnRenamed("id", "doc_id")
     large = saved(large.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), f"{folder}/large")
-    sizes = large.groupBy("family", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-    outside = large.join(largest, "family").filter("component <> largest")
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_outside") * 1.0 / GROUP_SHINGLES))
-    counts = outside.groupBy("family").agg(F.sum(F.size("set.shingles")).alias("n_outside"))
-    asking = outside.join(counts, "family").groupBy("family", salt.alias("run")).agg(F.collect_list("set").alias("ours"))
-    asking = saved(asking, f"{folder}/outside")
-    return links.union(links_between(asking.join(theirs, "family"), kind))
+    sizes = large.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum(F.size("set.shingles")).alias("shingles"))
+    largest = sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("shingles").alias("shingles"))
+    run = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("shingles") / GROUP_SHINGLES)).alias("run")
+    outside = saved(large.join(largest, "family").filter("component <> largest").select("family", run, "set"), f"{folder}/outside")
+    asking = saved(outside.groupBy("family", "run").agg(F.collect_list("set").alias("ours")), f"{folder}/asking")
+    # Which runs meet which groups is settled by their numbers alone, so that the work is dealt by both.
+    meetings = saved(asking.select("family", "run").join(theirs.select("family", "other"), "family"), f"{folder}/meetings")
+    pairs = meetings.join(asking, ["family", "run"]).join(theirs, ["family", "other"])
+    return links.union(links_between(pairs, kind))
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
