@@ -7,9 +7,9 @@ left or right are read off the transform inside the interval, with their
 numbers.  So phrases up to a few words are listed level by level, and Spark adds
 the numbers of all shards.
 
-A phrase can't be more frequent than its parts.  A first pass therefore counts
-all but the longest phrases, by hashes.  The second one extends only intervals
-whose phrases are frequent over all shards, and returns them as text.
+A phrase can't be more frequent than its parts.  So there is one pass for each
+length, and each extends only phrases that are frequent over all shards: the
+first ones count hashes, and the last one returns all frequent phrases as text.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from cellframe.session import run_folder
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20
 LONGEST = 3
 FREQUENT = 10
 COVERING = 50  # percent of a phrase's occurrences inside one longer phrase that make it redundant
@@ -98,9 +98,9 @@ class ShardIndex:
 
 
 class Shard:
-    """The words of a run of texts with their index."""
+    """The words of a run of texts; with a filter, only those that may be frequent can be part of phrases."""
 
-    def __init__(self, batch: pa.RecordBatch):
+    def __init__(self, batch: pa.RecordBatch, known: np.ndarray | None = None):
         data, offsets = text_column(batch.column("text"))
         words = words_between(data, offsets, BREAKS + BLANKS)
         languages = pc.fill_null(batch.column("lang"), "und").dictionary_encode()
@@ -117,32 +117,30 @@ class Shard:
         is_break = np.zeros(256, bool)
         is_break[list(BREAKS)] = True
         piece = np.cumsum(is_break[data])[words.start] + np.repeat(np.arange(len(counts)), counts) * (len(data) + 1)
-        new = np.diff(piece, prepend=-1) > 0
-        hashes = mix(words.hash ^ salts[self.language]) if len(words.hash) else words.hash
-        _, self.example, number = np.unique(hashes, return_index=True, return_inverse=True)
-        at = np.arange(len(hashes)) + np.cumsum(new)
-        self.symbols = np.zeros(len(hashes) + int(new.sum()) + 1, np.int64)
+        self.word_hash = mix(words.hash ^ salts[self.language]) if len(words.hash) else words.hash
+        kept = np.arange(len(words.start)) if known is None else np.flatnonzero(may_hold(known, phrase_keys([self.word_hash])))
+        new = (np.diff(piece[kept], prepend=-1) > 0) | (np.diff(kept, prepend=-2) > 1)
+        _, example, number = np.unique(self.word_hash[kept], return_index=True, return_inverse=True)
+        self.example = kept[example]
+        at = np.arange(len(kept)) + np.cumsum(new)
+        self.symbols = np.zeros(len(kept) + int(new.sum()) + 1, np.int64)
         self.hashes = np.zeros(len(self.symbols), np.uint64)
-        self.symbols[at], self.hashes[at] = number + 1, hashes
+        self.symbols[at], self.hashes[at] = number + 1, self.word_hash[kept]
 
     def keys(self, place: np.ndarray, length: int) -> np.ndarray:
-        """Hashes of the phrases at given places; other languages have other ones."""
-        total = np.full(len(place), length, np.uint64)
-        for k in range(length):
-            total = total * np.uint64(0xD1342543DE82EF95) + self.hashes[place + k]
-        return mix(total)
-
-    def phrases(self, longest: int, known: np.ndarray | None = None) -> Iterator[Phrases]:
-        """All phrases up to a length; with a filter, those whose parts may all be frequent."""
+        return phrase_keys([self.hashes[place + k] for k in range(length)])
+
+    def phrases(self, longest: int, known: np.ndarray) -> Iterator[Phrases]:
+        """All phrases up to a length whose parts may be frequent; the shorter ones may be so themselves."""
         index = ShardIndex(self.symbols, longest)
         found = index.words
         for length in range(1, longest + 1):
             if length > 1:
                 found = index.extend(found, left=length % 2 == 0)
-            if known is not None:
-                part = min(length, longest - 1)
-                for shift in {0, length - part}:
-                    found = found.only(may_hold(known, self.keys(found.place + shift, part)))
+                new_part = found.place + (0 if length % 2 == 0 else 1)  # the part that the new word belongs to
+                found = found.only(may_hold(known, self.keys(new_part, length - 1)))
+            if length < longest:
+                found = found.only(may_hold(known, self.keys(found.place, length)))
             yield found
 
     def texts(self, found: Phrases) -> tuple[pa.Array, pa.Array]:
@@ -156,24 +154,38 @@ class Shard:
         return language, pc.binary_join_element_wise(*parts, " ")
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+def phrase_keys(hashes: list[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases, from those of their first words, second words and so on."""
+    total = np.full(len(hashes[0]), len(hashes), np.uint64)
+    for word in hashes:
+        total = total * np.uint64(0xD1342543DE82EF95) + word
+    return mix(total)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], known: np.ndarray | None) -> Iterator[Shard]:
     for batch in batches:
         for part in byte_slices(batch, "text", SHARD_BYTES):
-            shard = Shard(part)
+            shard = Shard(part, known)
             if len(shard.start):
                 yield shard
 
 
-def frequent_parts(docs: DataFrame, longest: int, least: int) -> np.ndarray:
-    """A bit table that holds every phrase of fewer than ``longest`` words that occurs ``least`` times."""
+def frequent_phrases(docs: DataFrame, length: int, least: int, known: np.ndarray | None) -> np.ndarray:
+    """A bit table with ``known`` and every phrase of ``length`` words that occurs ``least`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
-            for found in shard.phrases(longest - 1):
-                yield pa.record_batch([pa.array(shard.keys(found.place, found.length).view(np.int64)), pa.array(found.times)], names=["key", "n"])
+        for shard in _shards(batches, known):
+            if length == 1:
+                hashes, times = np.unique(shard.word_hash, return_counts=True)
+                keys = phrase_keys([hashes])
+            else:
+                *_, found = shard.phrases(length, known)
+                keys, times = shard.keys(found.place, length), found.times
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(times)], names=["key", "n"])
 
     counts = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    return bit_table(counts, "key")
+    found = bit_table(counts, "key")
+    return found if known is None else found | known
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = FREQUENT) -> DataFrame:
@@ -182,10 +194,12 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = FREQUENT
     ``docs`` has ``text, lang``.  The empty phrase counts all words of a
     language.  Phrases never reach across punctuation or lines.
     """
-    known = frequent_parts(docs, longest, least)
+    known = None
+    for length in range(1, longest):
+        known = frequent_phrases(docs, length, least, known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
+        for shard in _shards(batches, known):
             yield pa.record_batch([pa.array(shard.languages, pa.string()), pa.repeat("", len(shard.languages)), pa.array(shard.words_by_language)], names=["lang", "phrase", "n"])
             for found in shard.phrases(longest, known):
                 yield pa.record_batch([*shard.texts(found), pa.array(found.times)], names=["lang", "phrase", "n"])
