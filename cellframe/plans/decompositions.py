@@ -179,9 +179,9 @@ def top_loading_genes(spark: SparkSession, data_dir: str, top: int = TOP_GENES)
 
 
 def embedding_grid(spark: SparkSession, data_dir: str, bins: int = GRID_BINS) -> DataFrame:
-    """Counts of usable rows on a bins x bins grid over (u1, u2)."""
+    """Counts of usable rows on a bins x bins grid over (u1, u2); a component without variance is 0 for all."""
     model, valid = fit_uncentred(spark, data_dir)
-    u = _pair(model.project(usable_rows(valid), scale=True, centre=False), "u1", "u2")
+    u = _pair(model.project(usable_rows(valid), scale=True, centre=False), "u1", "u2").fillna(0.0, ["u1", "u2"])
     return interpret.grid_counts(u, "u1", "u2", bins)
 
 

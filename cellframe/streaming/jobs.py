@@ -139,8 +139,8 @@ def stream_ingest_source(spark: SparkSession, data_dir: str, out_dir: str | None
     """Source pointers and entries streamed in any order; each cell is
     appended to the matrix once all of its entries have arrived.
 
-    ``complete`` says that no more input will come after this run, so that
-    cells with absent positions can be finished too.
+    ``complete`` also returns cells with absent positions, made of the entries
+    that are there.  They stay open: a later run replaces them as more arrives.
     """
     base = out_dir or run_folder(spark, "stream_ingest_source")
     n = tables.width(spark, data_dir)

@@ -272,22 +272,27 @@ def _finished(spark: SparkSession, path: str, schema: str | T.StructType) -> Dat
         raise
 
 
+SETTLEMENT_SCHEMA = "number int, path string"
+
+
 def _settled(spark: SparkSession, base: str) -> DataFrame:
-    """Cells of the committed settlements."""
-    paths = [r.path for r in _finished(spark, f"{base}/settlements", "path string").collect()]
-    return spark.read.schema(CELL_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CELL_SCHEMA)
+    """Cells of the latest settlement that was committed."""
+    last = _finished(spark, f"{base}/settlements", SETTLEMENT_SCHEMA).orderBy(F.desc("number")).first()
+    return spark.read.schema(CELL_SCHEMA).parquet(last.path) if last else spark.createDataFrame([], CELL_SCHEMA)
 
 
 def settle_cells(spark: SparkSession, pointers_path: str, entries_path: str, n_features: int, base: str) -> None:
-    """Assemble the cells that are still open once the whole input is there.
+    """Assemble the cells that are still open from the entries that are there.
 
-    Of the entries, only the blocks that open cells touch are joined.  Each
-    settlement goes to a folder of its own and counts once
+    A settlement is provisional: the streams keep its cells open, the next
+    settlement replaces it, and a cell whose entries all arrive later counts as
+    the streams emit it.  Of the entries, only the blocks that open cells touch
+    are joined.  Each settlement goes to a folder of its own and counts once
     ``base/settlements`` lists it.
     """
     pointers = compressed.usable_pointers(compressed.distinct_pointers(spark.read.schema(SOURCE_CELLS_SCHEMA).parquet(pointers_path)))
     entries = spark.read.schema(SOURCE_ENTRIES_SCHEMA).parquet(entries_path)
-    done = _finished(spark, f"{base}/cells", CELL_SCHEMA).select("library", "col").union(_settled(spark, base).select("library", "col"))
+    done = _finished(spark, f"{base}/cells", CELL_SCHEMA).select("library", "col")
     still = pointers.join(done, ["library", "col"], "left_anti")
     path = f"{base}/settled/{uuid.uuid4().hex}"
     still.write.parquet(f"{path}/pointers")
@@ -299,11 +304,12 @@ def settle_cells(spark: SparkSession, pointers_path: str, entries_path: str, n_f
     touched = compressed.pointer_blocks(still, present).select("library", "block").distinct()
     near = entries.withColumn("block", block).join(touched, ["library", "block"], "left_semi").select(*entries.columns)
     compressed.assemble(still, near, n_features).write.partitionBy("outcome").parquet(f"{path}/cells")
-    spark.createDataFrame([(f"{path}/cells",)], "path string").coalesce(1).write.mode("append").parquet(f"{base}/settlements")
+    number = _finished(spark, f"{base}/settlements", SETTLEMENT_SCHEMA).count()
+    spark.createDataFrame([(number, f"{path}/cells")], SETTLEMENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/settlements")
 
 
 def assembled_cells(spark: SparkSession, base: str) -> DataFrame:
-    """Every cell finished so far, once: from the streams and from settlements."""
+    """Every cell once: from the streams, and from the latest settlement if they haven't finished it."""
     settled = _settled(spark, base)
     streamed = _finished(spark, f"{base}/cells", CELL_SCHEMA)
-    return streamed.join(settled.select("library", "col"), ["library", "col"], "left_anti").select(*settled.columns).union(settled)
+    return settled.join(streamed.select("library", "col"), ["library", "col"], "left_anti").select(*streamed.columns).union(streamed)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cellframe.plans.ingest import ingest_containers
+from cellframe.sources import container as container_source
 from cellframe.sources.hdf5 import open_array_folder, open_hdf5, read_containers
 
 # Made-up container: 6 cells over 5 genes; one is empty, one has a stored zero,
@@ -50,3 +51,23 @@ def test_containers_are_ingested_with_their_genes(spark, tmp_path):
     assert matrix.count() == 4 and matrix.schema["idx"].metadata["n_features"] == 5
     genes = spark.read.parquet(f"{tmp_path}/out/genes").select("feature", "gene_id", "gene_name")
     assert sorted(map(tuple, genes.collect()))[0] == (0, "G0", "a") and genes.count() == 5
+
+
+@pytest.mark.parametrize("shards", [1, 4, 320])
+@pytest.mark.parametrize("kind", ["arrays", "hdf5"])
+def test_container_as_a_source(spark, tmp_path, kind, shards):
+    path, _ = container(kind, tmp_path / "run")
+    container_source.register(spark)
+    reader = spark.read.format("cell_container").option("store", kind).option("shards", shards)
+    rows = reader.load(f"{path},{path}")
+    assert rows.rdd.getNumPartitions() == 2 * min(shards, 6)
+    assert sorted((r.id, (list(r.idx), list(r.quant))) for r in rows.collect()) == sorted([*ROWS.items()] * 2)
+    genes = reader.option("table", "features").load(path)
+    assert sorted(map(tuple, genes.collect())) == [(i, f"G{i}", "abcde"[i]) for i in range(5)]
+
+
+def test_container_source_refuses_unknown_tables_and_stores(spark, tmp_path):
+    container_source.register(spark)
+    for option, value in (("table", "cell"), ("store", "zip")):
+        with pytest.raises(Exception, match=value):
+            spark.read.format("cell_container").option(option, value).load(str(tmp_path)).collect()

@@ -108,6 +108,24 @@ def test_another_source_is_refused(spark, data, tmp_path):
         ingest.ingest_source_matrix(spark, other, f"{tmp_path}/out")
 
 
+def test_a_source_with_other_values_is_refused(spark, data, tmp_path):
+    pointers, entries = source()
+    ingest.ingest_source_matrix(spark, data[0], f"{tmp_path}/out")
+    changed = [(lib, pos, f, v + 1) for lib, pos, f, v in entries]
+    with pytest.raises(FileExistsError):
+        ingest.ingest_source_matrix(spark, write(spark, tmp_path / "other", pointers, changed), f"{tmp_path}/out")
+
+
+def test_a_cell_settled_too_early_is_replaced(spark, tmp_path):
+    pointers, entries = [(0, 0, "AA-1", 0, 4), (0, 1, "CC-1", 4, 6)], [(0, i, i, 1) for i in range(6)]
+    folder, out = write(spark, tmp_path / "in", pointers, entries[:2]), str(tmp_path / "out")
+    assert rows_of(jobs.stream_ingest_source(spark, folder, out)) == [("AA1", [0, 1], [1.0, 1.0]), ("CC1", [], [])]
+    write(spark, tmp_path / "in", [], entries[2:5])
+    assert rows_of(jobs.stream_ingest_source(spark, folder, out)) == [("AA1", [0, 1, 2, 3], [1.0] * 4), ("CC1", [4], [1.0])]
+    write(spark, tmp_path / "in", [], entries[5:])
+    assert rows_of(jobs.stream_ingest_source(spark, folder, out)) == expected(pointers, entries)
+
+
 def test_empty_tables(spark, tmp_path):
     folder = write(spark, tmp_path / "none", [], [])
     assert ingest.ingest_source_matrix(spark, folder).count() == 0
