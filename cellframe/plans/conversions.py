@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.operators import convert
+from cellframe.operators.compress import compress
 from cellframe.plans import tables
 from cellframe.plans.profiles import _valid
+from cellframe.session import run_folder
 
 
 def matrix_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,12 @@ def transpose_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert.transpose(_valid(spark, data_dir))
 
 
+def export_compressed_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The valid rows as one column-compressed file for tools outside the cluster; returns its pointers."""
+    base = out_dir or run_folder(spark, "export_compressed_matrix")
+    return compress(_valid(spark, data_dir), tables.genes(spark, data_dir), base)
+
+
 # DuckDB SQL stating what the jobs above return.
 _V = f"WITH valid AS ({tables.VALID_CELLS_SQL})"
 
@@ -61,3 +69,8 @@ e AS (SELECT id, unnest(idx) AS feature, unnest(quant) AS value FROM valid)
 SELECT feature::INT AS feature, count(*)::BIGINT AS n_cells,
        list(id ORDER BY id, value) AS ids, list(value ORDER BY id, value)::DOUBLE[] AS "values"
 FROM e GROUP BY feature"""
+
+EXPORT_COMPRESSED_MATRIX_SQL = f"""
+SELECT row_number() OVER place - 1 AS col, id AS barcode, (sum(len(idx)) OVER place - len(idx))::BIGINT AS start, (sum(len(idx)) OVER place)::BIGINT AS stop
+FROM ({tables.VALID_CELLS_SQL})
+WINDOW place AS (ORDER BY id, idx ROWS UNBOUNDED PRECEDING)"""
