@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellframe.llm import filter_audit, phrases, shingle_links
 
