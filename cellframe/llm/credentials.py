@@ -67,14 +67,26 @@ def pieces(text: Column, kind: str, part: Part) -> Column:
     return F.when(text.rlike(part.pattern), every).otherwise(F.array().cast("array<struct<kind:string,number:int,gap:int,length:int,counts:boolean>>"))
 
 
-def near(role: str, scope: int, ahead: bool) -> Column:
-    """Whether a part of that role begins or ends within the scope, before or after this one."""
+def with_neighbours(parts: DataFrame, scope: int) -> DataFrame:
+    """Parts with ``by_identifier, by_secret, by_endpoint``: whether a part of that role stands within the scope, before or after.
+
+    Both ends of every part are swept in the order of their places.  A start
+    meets the last end before it, and an end the next start, so parts that
+    overlap never vouch for each other.
+    """
+    ends = parts.withColumn("at_end", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn("place", F.when(F.col("at_end"), F.col("end")).otherwise(F.col("start")))
     document = Window.partitionBy("doc_id", "row")
-    if ahead:
-        next_start = F.min(F.when(F.col("role") == role, F.col("start"))).over(document.orderBy(F.desc("start"), F.desc("order")).rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(next_start - F.col("end") <= scope, F.lit(False))
-    last_end = F.max(F.when(F.col("role") == role, F.col("end"))).over(document.orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1))
-    return F.coalesce(F.col("start") - last_end <= scope, F.lit(False))
+    before = document.orderBy("place", F.desc("at_end")).rowsBetween(Window.unboundedPreceding, -1)
+    after = document.orderBy(F.desc("place"), "at_end").rowsBetween(Window.unboundedPreceding, -1)
+
+    def near(role: str) -> Column:
+        last_end = F.max(F.when(F.col("at_end") & (F.col("role") == role), F.col("place"))).over(before)
+        next_start = F.min(F.when(~F.col("at_end") & (F.col("role") == role), F.col("place"))).over(after)
+        gap = F.when(F.col("at_end"), next_start - F.col("place")).otherwise(F.col("place") - last_end)
+        return F.coalesce(gap <= scope, F.lit(False)).alias(f"by_{role}")
+
+    roles = ["identifier", "secret", "endpoint"]
+    return ends.select(*parts.columns, *map(near, roles)).groupBy(*parts.columns).agg(*[F.max(f"by_{role}").alias(f"by_{role}") for role in roles])
 
 
 def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -88,8 +100,9 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Interval join: the parts of a document are swept in the order of their
     places from either side, and each meets the nearest parts of the other
     roles.  A weak identifier needs a secret in its scope, a weak secret an
-    identifier or an endpoint, and an endpoint both.  Only places are shuffled,
-    no text.
+    identifier or an endpoint, and an endpoint both.  A mixed string within an
+    address is part of the address and no secret, and parts that overlap don't
+    complement each other.  Only places are shuffled, no text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = F.concat(*[pieces(text, kind, part) for kind, part in PARTS.items()])
@@ -109,14 +122,16 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         named(lambda i, part: i).alias("order"),
         named(lambda i, part: part.strong).alias("strong"),
     )
-    beside = placed.select("*", *[(near(role, scope, False) | near(role, scope, True)).alias(f"by_{role}") for role in ("identifier", "secret", "endpoint")])
+    before = document.orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
+    address_end = F.max(F.when(F.col("role") == "endpoint", F.col("end"))).over(before)
+    in_address = (F.col("kind") == "mixed") & F.coalesce(address_end > F.col("start"), F.lit(False))
+    beside = with_neighbours(placed.withColumn("role", F.when(~in_address, F.col("role"))), scope)
     linked = (
         F.when(F.col("role") == "identifier", F.col("by_secret"))
         .when(F.col("role") == "secret", F.col("by_identifier") | F.col("by_endpoint"))
         .when(F.col("role") == "endpoint", F.col("by_identifier") & F.col("by_secret"))
     )
     reported = beside.withColumn("reported", F.col("role").isNotNull() & (F.col("strong") | linked))
-    before = document.orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.coalesce(F.max(F.when(F.col("reported"), F.col("end"))).over(before), F.lit(0))
     part = F.when(F.col("reported"), F.struct("start", "order", "end", "kind", "strong", "covered"))
     return reported.withColumn("covered", covered).groupBy("doc_id", "row").agg(F.array_sort(F.collect_list(part)).alias("parts")).drop("row")
