@@ -17,11 +17,13 @@ from cellframe.streaming.jobs import (
     stream_matrix_profile,
     stream_validate_cells,
 )
+from cellframe.streaming.running_svd import stream_svd
 
 __all__ = [
     "stream_feature_means",
     "stream_ingest_source",
     "stream_maps_to_matrix",
     "stream_matrix_profile",
+    "stream_svd",
     "stream_validate_cells",
 ]
