@@ -14,6 +14,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+BATCH_BYTES = 128 << 20
+
 
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names one file rather than a folder."""
@@ -26,11 +28,17 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
 
 
 def parquet_stream(spark: SparkSession, schema: T.StructType, path: str,
-                   files_per_batch: int) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path`` taking at most
-    ``files_per_batch`` new files per micro-batch."""
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", int(files_per_batch)))
+    ``files_per_batch`` new files per micro-batch.
+
+    Without that number a micro-batch takes new files up to BATCH_BYTES in
+    all, so that the batches grow with the data and not with its files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     if is_single_file(spark, path):
         parent, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(parent)

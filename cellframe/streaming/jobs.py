@@ -22,7 +22,7 @@ from cellframe.streaming.source_state import assembled_cells, settle_cells, stre
 FILES_PER_BATCH = 1
 
 
-def _stream(spark: SparkSession, schema: T.StructType, path: str, files: int) -> DataFrame:
+def _stream(spark: SparkSession, schema: T.StructType, path: str, files: int | None) -> DataFrame:
     return parquet_stream(spark, schema, path, files)
 
 
@@ -134,7 +134,7 @@ def stream_feature_means(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_ingest_source(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         continuous: bool = False, files_per_batch: int = FILES_PER_BATCH,
+                         continuous: bool = False, files_per_batch: int | None = None,
                          complete: bool = True):
     """Source pointers and entries streamed in any order; each cell is
     appended to the matrix once all of its entries have arrived.

@@ -224,7 +224,7 @@ def _arrivals(pointers: DataFrame, entries: DataFrame, block_size: int) -> DataF
 
 
 def stream_assemble(spark: SparkSession, pointers_path: str, entries_path: str,
-                    n_features: int, base: str, files_per_batch: int = 1,
+                    n_features: int, base: str, files_per_batch: int | None = None,
                     continuous: bool = False, block_size: int = BLOCK_SIZE):
     """Run the assembly over the two source folders into ``base``.
 
@@ -253,8 +253,7 @@ def stream_assemble(spark: SparkSession, pointers_path: str, entries_path: str,
         return w.partitionBy(partition) if partition else w
 
     first = drain([sink(pieces, "pieces"), sink(bad, "rejected_pointers")], continuous)
-    pieces_in = (spark.readStream.schema(PIECE_SCHEMA)
-                 .option("maxFilesPerTrigger", 1000).parquet(f"{base}/pieces"))
+    pieces_in = parquet_stream(spark, PIECE_SCHEMA, f"{base}/pieces")
     cells = (pieces_in.groupBy("library", "col")
              .applyInPandasWithState(_cells_of_pieces(int(n_features)), CELL_SCHEMA, _CELL_STATE,
                                      "append", GroupStateTimeout.NoTimeout))
