@@ -19,8 +19,6 @@ from cellframe.streaming.inputs import parquet_stream
 from cellframe.streaming.sinks import drain, latest_snapshot, snapshot_writer
 from cellframe.streaming.source_state import assembled_cells, settle_cells, stream_assemble
 
-FILES_PER_BATCH = 1
-
 
 def _stream(spark: SparkSession, schema: T.StructType, path: str, files: int | None) -> DataFrame:
     return parquet_stream(spark, schema, path, files)
@@ -32,7 +30,7 @@ def _append(df: DataFrame, path: str, checkpoint: str):
 
 
 def stream_maps_to_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          continuous: bool = False, files_per_batch: int = FILES_PER_BATCH):
+                          continuous: bool = False, files_per_batch: int | None = None):
     """Map-delivered cells appended to a Parquet matrix as they arrive;
     left-out rows go to a quarantine with a reason."""
     base = out_dir or run_folder(spark, "stream_maps_to_matrix")
@@ -49,7 +47,7 @@ def stream_maps_to_matrix(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_validate_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          continuous: bool = False, files_per_batch: int = FILES_PER_BATCH):
+                          continuous: bool = False, files_per_batch: int | None = None):
     """Rule violations of streamed rows, one row per (row, rule); valid rows
     are appended to the clean matrix, invalid ones as they are, with their
     reasons, to the quarantine."""
@@ -71,7 +69,7 @@ def stream_validate_cells(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_matrix_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          continuous: bool = False, files_per_batch: int = FILES_PER_BATCH):
+                          continuous: bool = False, files_per_batch: int | None = None):
     """Running totals of the valid streamed rows; the profile is written
     after every micro-batch and the latest one is returned."""
     base = out_dir or run_folder(spark, "stream_matrix_profile")
@@ -103,7 +101,7 @@ _ROW_COUNT_KEY = -1
 
 
 def stream_feature_means(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         continuous: bool = False, files_per_batch: int = FILES_PER_BATCH):
+                         continuous: bool = False, files_per_batch: int | None = None):
     """Per-feature running sums and the running row count of usable rows,
     as one stateful aggregation keyed by feature (the row count under key
     -1), so the state is bounded by the width.  Means are read from the
