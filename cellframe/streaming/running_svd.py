@@ -42,7 +42,7 @@ def sketch_writer(base: str, n: int):
     return write
 
 
-def stream_svd(spark: SparkSession, data_dir: str, out_dir: str | None = None, continuous: bool = False, files_per_batch: int = 1):
+def stream_svd(spark: SparkSession, data_dir: str, out_dir: str | None = None, continuous: bool = False, files_per_batch: int | None = None):
     """Rank-two decomposition of the uncentred matrix from a sketch that reads each cell once.
 
     With R the squares beyond the best rank two, a squared singular value is

@@ -33,3 +33,8 @@ def test_means_of_many_small_files_are_updated_once(spark, many_files, tmp_path)
     found = {r.feature: r["mean"] for r in streaming.stream_feature_means(spark, many_files, f"{tmp_path}/out").collect()}
     assert found == pytest.approx({0: 1.0, 1: 8 / 6, 2: 0.5, 3: 4 / 6})
     assert batches(tmp_path / "out/_checkpoints/sums") == 1
+
+
+def test_decomposition_of_many_small_files_is_updated_once(spark, many_files, tmp_path):
+    assert streaming.stream_svd(spark, many_files, f"{tmp_path}/out").count() == 8
+    assert batches(tmp_path / "out/_checkpoints/sketch") == 1
