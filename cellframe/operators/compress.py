@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from cellframe.schema import width_of
 from cellframe.sources.matrix_io import write_features
 
+LEADING_FEATURES = 16
+
+
+def in_ranges(rows: DataFrame) -> DataFrame:
+    """Rows dealt to ranges that ascend by ``id``, then ``idx``.
+
+    Spark sends a sample of the keys to the driver to choose the ranges, so a
+    key has only the first features of a cell.
+    """
+    return rows.repartitionByRange("id", F.slice("idx", 1, LEADING_FEATURES))
+
 
 def compress(rows: DataFrame, features: DataFrame, base: str) -> DataFrame:
     """Write valid matrix rows to ``base`` in compressed form; returns the pointers ``col, barcode, start, stop``.
@@ -18,7 +29,7 @@ def compress(rows: DataFrame, features: DataFrame, base: str) -> DataFrame:
     ``entries`` (``pos, feature, value``), ``genes`` and ``shape`` (features, columns).
     """
     spark, n = rows.sparkSession, width_of(rows)
-    ranges = rows.select("id", "idx", "quant").repartitionByRange("id", "idx").withColumn("part", F.spark_partition_id())
+    ranges = in_ranges(rows.select("id", "idx", "quant")).withColumn("part", F.spark_partition_id())
     ranges.write.parquet(f"{base}/_ranges")
     ranges = spark.read.schema(ranges.schema).parquet(f"{base}/_ranges")
     sizes = ranges.groupBy("part").agg(F.count("*").alias("rows"), F.sum(F.size("idx")).alias("entries"))
