@@ -5,6 +5,15 @@ from __future__ import annotations
 import json
 
 from cellframe.operators import compress
+from cellframe.sources import compressed
+
+
+def test_more_entries_make_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(compressed, "PARTITION_ENTRIES", 20)
+    entries = spark.range(400).selectExpr("1 AS library", "id AS pos", "int(id) AS feature", "1 AS value")
+    found = compressed.distinct_entries(entries.union(entries), block_size=4)
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted(r.pos for r in found.collect()) == list(range(400))
 
 
 def test_keys_of_ranges_stay_short(spark):
