@@ -24,3 +24,17 @@ def test_keys_of_ranges_stay_short(spark):
     assert "Slice" in json.dumps(plan[0]["partitionExpressions"])
     parts = [sorted((r.id, r.idx) for r in part) for part in found.rdd.glom().collect()]
     assert [row for part in parts for row in part] == sorted(rows)
+
+
+def test_entries_move_to_their_block_once_and_pieces_to_their_cell(spark, monkeypatch):
+    monkeypatch.setattr(compressed, "PARTITION_ENTRIES", 20)
+    entries = spark.range(400).selectExpr("int(1 + id % 1) AS library", "id AS pos", "int(400 - id) AS feature", "int(id % 7) AS value")
+    pointers = spark.range(40).selectExpr("int(1 + id % 1) AS library", "id AS col", "concat('A-', id) AS barcode", "id * 10 AS start", "id * 10 + 10 AS stop")
+    found = compressed.expand(pointers, entries.union(entries), block_size=4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    by_block = [line for line in plan.splitlines() if "Exchange hashpartitioning(library" in line and "block" in line]
+    assert len(by_block) == 2  # one for the pointers and one for the entries
+    assert all(", 40)" in line for line in by_block)
+    assert found.rdd.getNumPartitions() == 40
+    rows = {r.col: (r.features, r["values"]) for r in found.collect()}
+    assert rows == {c: ([400 - p for p in range(10 * c, 10 * c + 10)], [p % 7 for p in range(10 * c, 10 * c + 10)]) for c in range(40)}
