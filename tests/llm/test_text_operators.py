@@ -3,7 +3,9 @@
 All texts, credentials and benchmark items here are made up for the tests.
 """
 
+import collections
 import itertools
+import math
 import os
 import random
 import re
@@ -24,6 +26,7 @@ from cellframe.llm import (
     packing,
     quality,
     repeated_passages,
+    shingle_weights,
     text_arrays,
     token_counts,
     token_files,
@@ -193,6 +196,30 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()} == set(parent)
 
 
+def test_texts_on_a_shared_template_are_told_apart_by_their_own_words(spark):
+    """Rare shingles weigh more, even if only one text in 25 has the common ones."""
+    template, own = prose(300, 100), [prose(301 + i, 10) for i in range(12)]
+    texts = [" ".join(template + words) for words in own] + [" ".join(prose(400 + i, 30)) for i in range(300)]
+    words = [WORD.findall(t) for t in texts[:2]]
+    assert jaccard(*words) > 0.82
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert found == {i: i for i in range(len(texts))}
+
+
+def test_shingles_weigh_by_how_many_documents_have_them(spark, monkeypatch):
+    """However the documents are cut into runs and the shingles into buckets."""
+    monkeypatch.setattr(shingle_weights, "RUN_BYTES", 300)
+    monkeypatch.setattr(shingle_weights, "LEAST_BITS", 3)
+    texts = [" ".join(prose(k, 12) * (1 + k % 2) + prose(9, 6)) for k in (1, 2, 3, 3, 4)] + [None, "", "one two"]
+    shingles = [collections.Counter(tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))) if w else {} for w in (WORD.findall(t or "") for t in texts)]
+    have = collections.Counter(s for own in shingles for s in own)
+    n = sum(t is not None for t in texts)
+    expected = {i: sorted((1 + math.log(k)) * (1 + math.log((1 + n) / (1 + have[s]))) / (1 + math.log((1 + n) / 2)) for s, k in own.items()) for i, own in enumerate(shingles) if own}
+    found = {r.doc_id: sorted(np.frombuffer(r.shingles, near_duplicates.STORED)["weight"].tolist()) for r in near_duplicates.signatures(frame(spark, texts)).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[i] == pytest.approx(expected[i], rel=1e-3) for i in found)
+
+
 def test_near_duplicates_reach_along_a_chain(spark):
     """Texts cut from one long text at small steps are similar to their neighbours only."""
     texts = [" ".join(words[i : i + 200]) for words in (prose(7, 1400), prose(8, 1000)) for i in range(0, len(words) - 199, 10)]
