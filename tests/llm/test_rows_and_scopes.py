@@ -70,3 +70,11 @@ def test_web_addresses_stay_as_they_are(spark):
     text = "see https://en.example.org/wiki/History_of_Rome_1920 and https://en.example.org/wiki/History_of_Gaul_1921"
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert credentials.redact_credentials(docs).first().text == text
+
+
+def test_texts_on_a_shared_template_all_stay(spark):
+    """They have 83% of their shingles in common, but rarer ones weigh more."""
+    template = prose(300, 100)
+    texts = [" ".join(template + prose(301 + i, 10)) for i in range(12)] + [" ".join(prose(400 + i, 30)) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert near_duplicates.drop_near_duplicates(docs).count() == len(texts)
