@@ -16,6 +16,14 @@ def test_more_entries_make_more_partitions(spark, monkeypatch):
     assert sorted(r.pos for r in found.collect()) == list(range(400))
 
 
+def test_partitions_of_entries_are_not_merged_beyond_their_limit(spark, monkeypatch):
+    entries = spark.range(400).selectExpr("int(1 + id % 1) AS library", "id AS pos", "int(id) AS feature", "1 AS value")
+    monkeypatch.setattr(compressed, "PARTITION_ENTRIES", 50)  # as many partitions as usual, which Spark would merge
+    assert compressed.distinct_entries(entries, block_size=4).rdd.getNumPartitions() == 8
+    monkeypatch.setattr(compressed, "PARTITION_ENTRIES", 100)
+    assert compressed.more_partitions(entries) == []
+
+
 def test_keys_of_ranges_stay_short(spark):
     long = list(range(5000))
     rows = [("A", long), ("A", [*long, 5001]), ("A", [0]), ("B", []), ("B", [7])]
