@@ -220,6 +220,15 @@ def test_shingles_weigh_by_how_many_documents_have_them(spark, monkeypatch):
     assert all(found[i] == pytest.approx(expected[i], rel=1e-3) for i in found)
 
 
+def test_only_rows_that_may_have_a_partner_are_joined(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    ids = spark.range(0, 2000, 100).selectExpr("id AS doc_id")
+    some, rest = near_duplicates.split_by_ids(rows, "doc_id", ids)
+    some, rest = ({r.doc_id for r in part.collect()} for part in (some, rest))
+    assert some >= set(range(0, 2000, 100)) and len(some) < 30
+    assert some | rest == set(range(2000)) and not some & rest
+
+
 def test_near_duplicates_reach_along_a_chain(spark):
     """Texts cut from one long text at small steps are similar to their neighbours only."""
     texts = [" ".join(words[i : i + 200]) for words in (prose(7, 1400), prose(8, 1000)) for i in range(0, len(words) - 199, 10)]
